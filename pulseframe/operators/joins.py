@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup table for broadcast only after checking its size.
+
+    The count is one cheap job over a small table.  A table above the limit
+    is left to the planner, which then shuffles both sides (and adaptive
+    execution may still broadcast it if it turns out small at run time).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
