@@ -13,6 +13,9 @@ from pulseframe.functions import codes
 from pulseframe.functions.dates import parse_iso_date, parse_mixed_date
 from pulseframe.functions.numbers import parse_count
 
+# Lineage columns carried through a normaliser when present: a stable row key and the source record as JSON.
+PASS_THROUGH = ("_row_key", "_raw_json")
+
 WASTEWATER_COLUMNS = ["location", "site", "city", "province", "country", "epi_year", "epi_week", "week_start",
                       "virus_code", "virus_name", "viral_load_avg", "viral_load_min", "viral_load_max",
                       "population_coverage"]
@@ -55,7 +58,7 @@ def normalize_wastewater(feed: DataFrame, as_of=None) -> DataFrame:
         (F.lit(as_of).cast("timestamp") if as_of is not None else F.col("landed_at")).alias("ingested_at"),
         F.col("source_file"), F.col("landed_at"),
     ]
-    extra = [F.col(c) for c in ("_row_key",) if c in feed.columns]
+    extra = [F.col(c) for c in PASS_THROUGH if c in feed.columns]
     return feed.select(*cols, *extra)
 
 
@@ -78,7 +81,7 @@ def normalize_school_cases(records: DataFrame) -> DataFrame:
         parse_count(_text("total_confirmed_cases")).alias("cumulative_cases"),
         F.col("fetched_at").alias("ingested_at"), _text("resource_id").alias("source_file"),
     ]
-    extra = [F.col(c) for c in ("_row_key",) if c in records.columns]
+    extra = [F.col(c) for c in PASS_THROUGH if c in records.columns]
     return records.select(*cols, *extra)
 
 
@@ -116,7 +119,7 @@ def normalize_outbreaks(records: DataFrame, schools_only: bool = True) -> DataFr
         F.col("fetched_at").alias("ingested_at"),
         F.col("_id").cast("bigint").alias("source_record_id"),
     ]
-    extra = [F.col(c) for c in ("_row_key",) if c in records.columns]
+    extra = [F.col(c) for c in PASS_THROUGH if c in records.columns]
     return df.select(*cols, *extra)
 
 
