@@ -20,6 +20,8 @@ KEY = ["epi_year", "epi_week", "virus_code", "location"]
 BASE_COLUMNS = ["epi_year", "epi_week", "virus_code", "location", "virus_name", "week_start", "site", "city",
                 "province", "country", "viral_load_avg", "viral_load_min", "viral_load_max",
                 "population_coverage", "landed_at", "source_file"]
+# Columns that order rows still tied after landing time and loads.
+TIE_BREAK = ["source_file", "province", "week_start", "site", "city", "country", "population_coverage"]
 VIRUS_COLUMNS = {"COVID-19": "covid_19", "Influenza A": "influenza_a", "Influenza B": "influenza_b", "RSV": "rsv"}
 
 
@@ -27,11 +29,13 @@ def dedup_wastewater(normalized: DataFrame) -> DataFrame:
     """Newest row per (epi_year, epi_week, virus_code, location); NULL keys group together.
 
     Newest is the latest ``landed_at``; ties go to the greatest average,
-    then minimum, then maximum load (NULL lowest).  Other columns of the
-    input are carried along.
+    then minimum, then maximum load (NULL lowest).  Rows still tied are
+    ordered by their remaining columns, so reruns keep the same row.  Other
+    columns of the input are carried along.
     """
     order = [F.col("landed_at").desc(), F.col("viral_load_avg").desc_nulls_last(),
-             F.col("viral_load_min").desc_nulls_last(), F.col("viral_load_max").desc_nulls_last()]
+             F.col("viral_load_min").desc_nulls_last(), F.col("viral_load_max").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in TIE_BREAK]]
     return latest_per_key(normalized, KEY, order)
 
 
@@ -93,7 +97,8 @@ def site_trends(base: DataFrame, province: str = "Ontario") -> DataFrame:
     w = Window.partitionBy("location", "virus_name").orderBy("epi_year", "epi_week")
     prev = F.lag("viral_load_avg").over(w)
     cur_d, prev_d = exact_decimal(F.col("viral_load_avg")), exact_decimal(F.col("prev_week_load"))
-    change = F.when(prev_d != 0, round_decimal(F.try_divide(cur_d - prev_d, prev_d) * 100, 1))
+    # Multiply before dividing so the quotient keeps its decimal digits in percent units.
+    change = F.when(prev_d != 0, round_decimal(F.try_divide((cur_d - prev_d) * 100, prev_d), 1))
     return (rows.withColumn("prev_week_load", prev)
             .select("epi_year", "epi_week", "week_start", "virus_name", "location", "city", "viral_load_avg",
                     "viral_load_min", "viral_load_max", "prev_week_load",
@@ -118,7 +123,7 @@ def trend_columns(weekly: DataFrame) -> DataFrame:
     """Rounded mean, previous week's mean and change from a (year, week, virus, _mean) table."""
     w = Window.partitionBy("virus_name").orderBy("epi_year", "epi_week")
     prev = F.lag("_mean").over(w)
-    change = F.when(prev != 0, round_decimal(F.try_divide(F.col("_mean") - prev, prev) * 100, 1))
+    change = F.when(prev != 0, round_decimal(F.try_divide((F.col("_mean") - prev) * 100, prev), 1))
     return weekly.select("epi_year", "epi_week", "virus_name",
                          round_decimal(F.col("_mean"), 2).alias("avg_viral_load"),
                          round_decimal(prev, 2).alias("prev_week_avg"),
@@ -196,3 +201,106 @@ def report_season_respiratory(spark: SparkSession, root: str) -> DataFrame:
 
 def report_viral_trend_matrix(spark: SparkSession, root: str) -> DataFrame:
     return trend_matrix(viral_trends(base_table(spark, root)))
+
+
+# Reference SQL (DuckDB dialect) over the landed ``wastewater_feed`` table, used to check the reports.
+# Rounding goes through DECIMAL(28,9) so both engines round the same written digits.
+
+WASTEWATER_BASE_SQL = """
+WITH norm AS (
+  SELECT location, site, city, province, country, epiyear AS epi_year, epiweek AS epi_week,
+         CASE WHEN epiyear IS NOT NULL AND epiweek IS NOT NULL
+              THEN CAST(try_strptime(weekstart, '%Y-%m-%d') AS DATE) END AS week_start,
+         measureid AS virus_code,
+         COALESCE(CASE measureid WHEN 'covN2' THEN 'COVID-19' WHEN 'fluA' THEN 'Influenza A'
+                                 WHEN 'fluB' THEN 'Influenza B' WHEN 'rsv' THEN 'RSV' END, measureid) AS virus_name,
+         w_avg AS viral_load_avg, w_min AS viral_load_min, w_max AS viral_load_max,
+         populationcoverage AS population_coverage, landed_at, source_file
+  FROM wastewater_feed),
+base AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY epi_year, epi_week, virus_code, location
+                                 ORDER BY landed_at DESC, viral_load_avg DESC NULLS LAST,
+                                          viral_load_min DESC NULLS LAST, viral_load_max DESC NULLS LAST,
+                                          source_file, province, week_start, site, city, country,
+                                          population_coverage) AS rn
+    FROM norm) WHERE rn = 1),
+ontario AS (SELECT * FROM base WHERE province = 'Ontario')
+"""
+
+DEDUP_WASTEWATER_SQL = WASTEWATER_BASE_SQL + """
+SELECT epi_year, epi_week, virus_code, location, virus_name, week_start, site, city, province, country,
+       viral_load_avg, viral_load_min, viral_load_max, population_coverage, landed_at, source_file FROM base
+"""
+
+STG_WASTEWATER_SQL = WASTEWATER_BASE_SQL + """
+SELECT landed_at AS ingested_at, epi_year, epi_week, week_start, location, site, city, province, virus_code,
+       virus_name, viral_load_avg, viral_load_min, viral_load_max, population_coverage
+FROM ontario WHERE epi_year >= 2024
+"""
+
+FCT_WASTEWATER_WEEKLY_SQL = WASTEWATER_BASE_SQL + """
+SELECT epi_year, epi_week, week_start, virus_code, virus_name, location, site, city, province, viral_load_avg,
+       viral_load_min, viral_load_max, population_coverage, landed_at AS ingested_at FROM ontario
+"""
+
+CURRENT_WEEK_SQL = WASTEWATER_BASE_SQL + """
+, wk AS (SELECT max(epi_year * 100 + epi_week) AS code FROM ontario WHERE epi_year = 2025)
+SELECT virus_name, CAST(2025 AS BIGINT) AS epi_year, CAST(any_value(epi_week) AS BIGINT) AS epi_week,
+       CAST(count(DISTINCT location) AS BIGINT) AS sites_reporting,
+       CAST(round(CAST(avg(viral_load_avg) AS DECIMAL(28,9)), 2) AS DOUBLE) AS avg_viral_load,
+       CAST(round(CAST(max(viral_load_avg) AS DECIMAL(28,9)), 2) AS DOUBLE) AS max_viral_load,
+       CAST(round(CAST(min(viral_load_avg) AS DECIMAL(28,9)), 2) AS DOUBLE) AS min_viral_load
+FROM ontario, wk WHERE epi_year = 2025 AND epi_year * 100 + epi_week = wk.code
+GROUP BY virus_name
+"""
+
+CURRENT_WEEK_LEVELS_SQL = f"""
+SELECT *, CASE WHEN avg_viral_load >= 50 THEN 'Very High' WHEN avg_viral_load >= 30 THEN 'High'
+               WHEN avg_viral_load >= 15 THEN 'Moderate' ELSE 'Low' END AS viral_level
+FROM ({CURRENT_WEEK_SQL})
+"""
+
+WASTEWATER_TRENDS_SQL = WASTEWATER_BASE_SQL + """
+, t AS (SELECT *, lag(viral_load_avg) OVER (PARTITION BY location, virus_name ORDER BY epi_year, epi_week)
+                  AS prev_week_load
+        FROM ontario WHERE epi_year IS NOT NULL AND epi_week IS NOT NULL)
+SELECT epi_year, epi_week, week_start, virus_name, location, city, viral_load_avg, viral_load_min, viral_load_max,
+       prev_week_load,
+       CASE WHEN prev_week_load <> 0 THEN CAST(round(CAST((CAST(viral_load_avg AS DECIMAL(28,9))
+            - CAST(prev_week_load AS DECIMAL(28,9))) * 100 / CAST(prev_week_load AS DECIMAL(28,9))
+            AS DECIMAL(38,9)), 1) AS DOUBLE) END AS week_over_week_pct_change
+FROM t
+"""
+
+VIRAL_TRENDS_SQL = WASTEWATER_BASE_SQL + """
+, wk AS (SELECT epi_year, epi_week, virus_name,
+                sum(CAST(viral_load_avg AS DECIMAL(38,9))) / count(viral_load_avg) AS m
+         FROM ontario WHERE epi_year >= 2024 AND epi_week IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, lag(m) OVER (PARTITION BY virus_name ORDER BY epi_year, epi_week) AS pm FROM wk)
+SELECT epi_year, epi_week, virus_name, CAST(round(CAST(m AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_viral_load,
+       CAST(round(CAST(pm AS DECIMAL(38,9)), 2) AS DOUBLE) AS prev_week_avg,
+       CASE WHEN pm <> 0 THEN CAST(round(CAST((m - pm) * 100 / pm AS DECIMAL(38,9)), 1) AS DOUBLE) END
+           AS week_over_week_pct
+FROM l
+"""
+
+RECENT_VIRAL_TRENDS_SQL = f"SELECT * FROM ({VIRAL_TRENDS_SQL}) WHERE epi_year = 2025 AND epi_week >= 48"
+
+SEASON_RESPIRATORY_SQL = WASTEWATER_BASE_SQL + """
+SELECT epi_week, virus_name, CAST(count(DISTINCT location) AS BIGINT) AS sites_reporting,
+       CAST(round(CAST(sum(CAST(viral_load_avg AS DECIMAL(38,9))) / count(viral_load_avg) AS DECIMAL(38,9)), 2)
+            AS DOUBLE) AS avg_viral_load,
+       CAST(round(CAST(max(viral_load_avg) AS DECIMAL(28,9)), 2) AS DOUBLE) AS max_viral_load,
+       array_to_string(list_sort(list_distinct(list(location))), ', ') AS locations
+FROM ontario WHERE epi_year = 2025 AND epi_week >= 35 GROUP BY ALL
+"""
+
+VIRAL_TREND_MATRIX_SQL = f"""
+SELECT epi_year, epi_week,
+       max(avg_viral_load) FILTER (WHERE virus_name = 'COVID-19') AS covid_19,
+       max(avg_viral_load) FILTER (WHERE virus_name = 'Influenza A') AS influenza_a,
+       max(avg_viral_load) FILTER (WHERE virus_name = 'Influenza B') AS influenza_b,
+       max(avg_viral_load) FILTER (WHERE virus_name = 'RSV') AS rsv
+FROM ({VIRAL_TRENDS_SQL}) GROUP BY epi_year, epi_week
+"""

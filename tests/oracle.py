@@ -1,0 +1,45 @@
+"""Compare a Spark result with DuckDB running reference SQL over the same landed tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if hasattr(v, "tolist"):
+        return tuple(v.tolist())
+    return v
+
+
+def as_bag(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def assert_same(df, root: str, sql: str) -> None:
+    """Same columns (by name, in order) and the same multiset of rows."""
+    cols, expected = duckdb_rows(root, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = as_bag(tuple(r) for r in df.collect())
+    want = as_bag(expected)
+    missing, extra = want - got, got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
