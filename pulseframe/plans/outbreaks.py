@@ -80,3 +80,50 @@ def report_school_outbreaks_clean(spark: SparkSession, root: str, as_of: dt.date
         newest = records.agg(F.max("fetched_at")).first()[0]
         as_of = newest.date() if newest is not None else dt.date.today()
     return cleaned(base_table(spark, root), as_of)
+
+
+# Reference SQL (DuckDB dialect) over the landed ``outbreak_records`` table, used to check the reports.
+
+def _filled(a: str, b: str) -> str:
+    return f"COALESCE(NULLIF({a}, ''), NULLIF({b}, ''))"
+
+
+def _outbreak_base_sql() -> str:
+    from pulseframe.plans.schools import _count_sql, _date_sql
+
+    itype = _filled("outbreak_group", "institution_type")
+    keywords = " OR ".join(f"contains(lower({itype}), '{k}')" for k in codes.SCHOOL_SETTING_KEYWORDS)
+    total, res, staff = _count_sql("cases_total"), _count_sql("resident_cases"), _count_sql("staff_cases")
+    ended = _date_sql("date_outbreak_declared_over")
+    return f"""
+WITH norm AS (
+  SELECT {_filled('outbreak_id', 'CAST(_id AS VARCHAR)')} AS outbreak_id,
+         {_date_sql('date_outbreak_began')} AS date_outbreak_began, {ended} AS date_outbreak_declared_over,
+         CASE WHEN {ended} IS NOT NULL THEN 'Resolved' ELSE 'Active' END AS outbreak_status,
+         {_filled('outbreak_setting', 'institution_name')} AS institution_name, institution_address,
+         institution_city, {itype} AS institution_type, {_filled('outbreak_type', 'causative_agent')} AS outbreak_type,
+         {res} AS resident_cases, {staff} AS staff_cases,
+         CASE WHEN {total} <> 0 THEN {total} ELSE {res} + {staff} END AS total_cases,
+         {_filled('phu_num', 'phu_id')} AS phu_id, {_filled('phu_name', 'reporting_phu')} AS phu_name,
+         fetched_at AS ingested_at, _id
+  FROM outbreak_records WHERE COALESCE({keywords}, false)),
+base AS (
+  SELECT * EXCLUDE (rn, _id) FROM (
+    SELECT *, row_number() OVER (PARTITION BY outbreak_id ORDER BY ingested_at DESC, _id DESC) AS rn FROM norm)
+  WHERE rn = 1)
+"""
+
+
+OUTBREAK_BASE_SQL = _outbreak_base_sql()
+
+DEDUP_OUTBREAKS_SQL = OUTBREAK_BASE_SQL + "SELECT * FROM base"
+
+EDUCATION_OUTBREAKS_SQL = OUTBREAK_BASE_SQL + """
+SELECT outbreak_id, institution_name, institution_city, institution_type, date_outbreak_began,
+       date_outbreak_declared_over, outbreak_status, total_cases, phu_name
+FROM base WHERE contains(institution_type, 'Education')"""
+
+OUTBREAK_SUMMARY_SQL = OUTBREAK_BASE_SQL + """
+SELECT institution_type, outbreak_status, CAST(count(*) AS BIGINT) AS outbreak_count,
+       CAST(sum(total_cases) AS BIGINT) AS total_cases
+FROM base GROUP BY ALL"""

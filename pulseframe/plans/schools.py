@@ -160,3 +160,83 @@ def report_top_municipalities(spark: SparkSession, root: str) -> DataFrame:
 
 def report_school_cases_clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(base_table(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the landed ``school_case_records`` table, used to check the reports.
+
+def _date_sql(c: str) -> str:
+    number = f"TRY_CAST(replace({c}, '_', '') AS DOUBLE)"
+    secs = f"(CASE WHEN {number} > 1e15 THEN {number} / 1e9 WHEN {number} > 1e12 THEN {number} / 1e3 ELSE {number} END)"
+    head = f"left({c}, 10)"
+    return f"""(CASE WHEN {c} IS NULL OR {c} = '' THEN NULL
+      WHEN regexp_full_match({c}, '\\s*[+-]?((\\d(_?\\d)*)(\\.(\\d(_?\\d)*)?)?|\\.\\d(_?\\d)*)([eE][+-]?\\d(_?\\d)*)?\\s*')
+        THEN CASE WHEN {secs} BETWEEN -62135596800 AND 253402300799
+                  THEN DATE '1970-01-01' + CAST(floor({secs} / 86400) AS INTEGER) END
+      ELSE COALESCE(CAST(try_strptime({head}, '%Y-%m-%d') AS DATE), CAST(try_strptime({head}, '%d/%m/%Y') AS DATE),
+                    CAST(try_strptime({head}, '%m/%d/%Y') AS DATE)) END)"""
+
+
+def _count_sql(c: str) -> str:
+    return f"""COALESCE(CASE WHEN regexp_full_match({c}, '\\s*[+-]?((\\d(_?\\d)*)(\\.(\\d(_?\\d)*)?)?|\\.\\d(_?\\d)*)([eE][+-]?\\d(_?\\d)*)?\\s*')
+      THEN TRY_CAST(trunc(TRY_CAST(replace({c}, '_', '') AS DOUBLE)) AS BIGINT) END, 0)"""
+
+
+SCHOOL_BASE_SQL = f"""
+WITH norm AS (
+  SELECT record_id, {_date_sql('reported_date')} AS reported_date, {_date_sql('collected_date')} AS collected_date,
+         school_board, school AS school_name, school_id, municipality, school_type,
+         {_count_sql('confirmed_student_cases')} + {_count_sql('confirmed_staff_cases')} AS confirmed_cases,
+         {_count_sql('total_confirmed_cases')} AS cumulative_cases, fetched_at AS ingested_at,
+         resource_id AS source_file
+  FROM school_case_records),
+base AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY school_name, reported_date
+                                 ORDER BY ingested_at DESC, record_id DESC) AS rn FROM norm) WHERE rn = 1)
+"""
+
+DEDUP_SCHOOL_CASES_SQL = SCHOOL_BASE_SQL + "SELECT * FROM base"
+
+FCT_SCHOOL_CASES_SQL = SCHOOL_BASE_SQL + """
+SELECT reported_date, school_board, school_name, school_id, municipality, confirmed_cases, cumulative_cases,
+       ingested_at FROM base"""
+
+CASES_BY_BOARD_SQL = SCHOOL_BASE_SQL + """
+SELECT school_board, CAST(count(DISTINCT school_name) AS BIGINT) AS total_schools,
+       CAST(sum(confirmed_cases) AS BIGINT) AS total_cases, max(reported_date) AS latest_report_date,
+       min(reported_date) AS earliest_report_date
+FROM base WHERE school_board IS NOT NULL GROUP BY school_board"""
+
+WEEKLY_SCHOOL_SUMMARY_SQL = SCHOOL_BASE_SQL + """
+SELECT CAST(date_trunc('week', reported_date) AS DATE) AS week_start,
+       CAST(count(DISTINCT school_name) AS BIGINT) AS schools_affected,
+       CAST(count(DISTINCT school_board) AS BIGINT) AS boards_affected,
+       CAST(count(DISTINCT municipality) AS BIGINT) AS municipalities_affected,
+       CAST(sum(confirmed_cases) AS BIGINT) AS total_cases, avg(confirmed_cases) AS avg_cases_per_report
+FROM base WHERE reported_date IS NOT NULL GROUP BY 1"""
+
+SCHOOL_SUMMARY_SQL = f"SELECT * EXCLUDE (avg_cases_per_report) FROM ({WEEKLY_SCHOOL_SUMMARY_SQL})"
+
+INFECTION_TRENDS_SQL = SCHOOL_BASE_SQL + """
+, daily AS (SELECT reported_date, municipality, CAST(count(DISTINCT school_name) AS BIGINT) AS schools_with_cases,
+                   CAST(sum(confirmed_cases) AS BIGINT) AS daily_cases
+            FROM base WHERE reported_date IS NOT NULL GROUP BY ALL)
+SELECT *, avg(daily_cases) OVER w AS cases_7d_avg, CAST(sum(daily_cases) OVER w AS BIGINT) AS cases_7d_total
+FROM daily WINDOW w AS (PARTITION BY municipality ORDER BY reported_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+TOP_MUNICIPALITIES_SQL = SCHOOL_BASE_SQL + """
+, t AS (SELECT municipality, CAST(count(DISTINCT school_name) AS BIGINT) AS schools_affected,
+               CAST(sum(confirmed_cases) AS BIGINT) AS total_cases
+        FROM base WHERE municipality IS NOT NULL GROUP BY ALL HAVING sum(confirmed_cases) > 0)
+SELECT *, CASE WHEN schools_affected <> 0 THEN CAST(round(CAST(total_cases AS DECIMAL(38,9)) / schools_affected, 2)
+                                                     AS DOUBLE) END AS avg_cases_per_school
+FROM t ORDER BY total_cases DESC, municipality LIMIT 50"""
+
+SCHOOL_CASES_CLEAN_SQL = SCHOOL_BASE_SQL + """
+SELECT record_id AS raw_id, reported_date, school_board, school_name, school_id, municipality, school_type,
+       confirmed_cases, cumulative_cases,
+       COALESCE(contains(lower(school_type), 'elementary'), false) AS is_elementary,
+       COALESCE(contains(lower(school_type), 'secondary'), false) AS is_secondary,
+       COALESCE(contains(lower(school_type), 'child care') OR contains(lower(school_type), 'childcare'), false)
+           AS is_childcare
+FROM base WHERE reported_date IS NOT NULL AND school_name IS NOT NULL AND school_name <> ''"""
