@@ -62,3 +62,26 @@ def report_positivity_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def report_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
     return surge_alerts(positivity_trends(read_table(spark, root, "lab_tests")))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to check the reports.
+
+PEDIATRIC_CASES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM age_case_counts
+           WHERE reported_date IS NOT NULL AND age_group IN ('0-4', '5-11', '12-19', '<20', 'Under 20')),
+g AS (SELECT reported_date, age_group, phu_id, phu_name, CAST(sum(case_count) AS BIGINT) AS daily_cases,
+             CAST(sum(cumulative_cases) AS BIGINT) AS cumulative_cases FROM d GROUP BY ALL)
+SELECT *, (COALESCE(phu_id = '2236', false) OR COALESCE(contains(lower(phu_name), 'lakeview region'), false)) AS is_home,
+       avg(daily_cases) OVER w AS cases_7d_avg, CAST(sum(daily_cases) OVER w AS BIGINT) AS cases_7d_total
+FROM g WINDOW w AS (PARTITION BY phu_id, phu_name, age_group ORDER BY reported_date
+                    ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+POSITIVITY_TRENDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lab_tests WHERE contains(phu_name, 'Lakeview')),
+r AS (SELECT *, CASE WHEN total_tests <> 0 THEN positive_tests / total_tests * 100 END AS positivity_rate FROM d)
+SELECT test_date AS report_date, phu_name, total_tests AS test_volume, positive_tests AS case_count, positivity_rate,
+       avg(positivity_rate) OVER (PARTITION BY phu_name ORDER BY test_date, total_tests NULLS FIRST,
+                                  positive_tests NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg_7d
+FROM r"""
+
+SURGE_ALERTS_SQL = f"SELECT * FROM ({POSITIVITY_TRENDS_SQL}) WHERE moving_avg_7d > 17"
