@@ -11,6 +11,19 @@ _MAX_SECONDS = 253402300799
 _NUMBER_TEXT = r"^\s*[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?\s*$"
 
 
+def _epoch_date(number: Column) -> Column:
+    seconds = (F.when(number > F.lit(1e15), number / F.lit(1e9))
+               .when(number > F.lit(1e12), number / F.lit(1e3))
+               .otherwise(number))
+    in_range = ~F.isnan(seconds) & (seconds >= F.lit(_MIN_SECONDS)) & (seconds <= F.lit(_MAX_SECONDS))
+    return F.when(in_range, F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")))
+
+
+def digits_only(text: Column) -> Column:
+    """True for non-empty text made only of ASCII digits (no regex needed)."""
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
+
+
 def parse_mixed_date(text: Column) -> Column:
     """Date from catalogue text in any of the formats the feeds use.
 
@@ -18,19 +31,21 @@ def parse_mixed_date(text: Column) -> Column:
     1e12 milliseconds, else seconds, taken as a UTC date.  Other text is cut
     to its first 10 characters and read as YYYY-MM-DD, then DD/MM/YYYY, then
     MM/DD/YYYY.  Anything else, or an impossible date, is NULL.
+
+    A number never has the shape of either date form, so the forms are
+    told apart by cheap character tests (all digits, a '/' present, a '-'
+    in fifth place) and only the rare rest meets the general number
+    pattern.  No parser is handed text of another shape: failed parses are
+    far slower than these tests.
     """
-    number = F.regexp_replace(text, "_", "").try_cast("double")
-    is_number = text.rlike(_NUMBER_TEXT) & number.isNotNull()
-    seconds = (F.when(number > F.lit(1e15), number / F.lit(1e9))
-               .when(number > F.lit(1e12), number / F.lit(1e3))
-               .otherwise(number))
-    in_range = ~F.isnan(seconds) & (seconds >= F.lit(_MIN_SECONDS)) & (seconds <= F.lit(_MAX_SECONDS))
-    epoch_date = F.when(in_range, F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")))
     head = F.substring(text, 1, 10)
-    text_date = F.coalesce(F.try_to_date(head, "yyyy-M-d"),
-                           F.try_to_date(head, "d/M/yyyy"),
-                           F.try_to_date(head, "M/d/yyyy"))
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast("date")).when(is_number, epoch_date).otherwise(text_date)
+    plain = F.when(digits_only(text), _epoch_date(text.try_cast("double")))
+    slashed = F.when(F.instr(head, "/") > 0, F.coalesce(F.try_to_date(head, "d/M/yyyy"),
+                                                        F.try_to_date(head, "M/d/yyyy")))
+    dashed = F.when(F.substring(text, 5, 1) == "-", F.try_to_date(head, "yyyy-M-d"))
+    general = F.when(text.rlike(_NUMBER_TEXT), _epoch_date(F.regexp_replace(text, "_", "").try_cast("double")))
+    return F.when(text.isNull() | (text == ""), F.lit(None).cast("date")).when(
+        digits_only(text), plain).otherwise(F.coalesce(slashed, dashed, general))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -15,13 +15,14 @@ def parse_count(text: Column) -> Column:
     """Whole count from text: decimal text truncated toward zero, else 0.
 
     NULL, blank, non-numeric, infinite or out-of-range text gives 0; '3.7'
-    gives 3 and '-3.7' gives -3.
+    gives 3 and '-3.7' gives -3.  Plain digit strings (the usual case) are
+    cast directly; only other text meets the decimal pattern, and the cast
+    only sees text already known to be a number.
     """
-    cleaned = F.regexp_replace(text, "_", "")
-    value = cleaned.try_cast("double")
-    whole = F.when(text.rlike(_DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) < F.lit(9.2e18)),
-                   value.try_cast("bigint"))
-    return F.coalesce(whole, F.lit(0).cast("bigint"))
+    plain = (F.length(text) > 0) & (F.length(text) <= 18) & (F.translate(text, "0123456789", "") == "")
+    value = F.when(text.rlike(_DECIMAL_TEXT), F.regexp_replace(text, "_", "").try_cast("double"))
+    general = F.when(~F.isnan(value) & (F.abs(value) < F.lit(9.2e18)), value.try_cast("bigint"))
+    return F.coalesce(F.when(plain, text.cast("bigint")).otherwise(general), F.lit(0).cast("bigint"))
 
 
 def round_half_up(value: Column, scale: int) -> Column:
