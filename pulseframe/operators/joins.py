@@ -17,3 +17,13 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     execution may still broadcast it if it turns out small at run time).
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (one cheap job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast ``df`` when a size check on it (or on a table it was filtered from) passed."""
+    return F.broadcast(df) if small else df
