@@ -98,7 +98,8 @@ def after_mark(mark: tuple[int, int] | None, year: str = "epiyear", week: str =
     if mark is None:
         return F.lit(True)
     y, w = mark
-    return (F.col(year) > F.lit(y)) | ((F.col(year) == F.lit(y)) & (F.col(week) > F.lit(w)))
+    known = F.col(year).isNotNull() & F.col(week).isNotNull()
+    return known & ((F.col(year) > F.lit(y)) | ((F.col(year) == F.lit(y)) & (F.col(week) > F.lit(w))))
 
 
 def wastewater_raw_rows(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
