@@ -95,3 +95,14 @@ def test_sla_counts_periods_and_lag(spark):
     assert (ww.periods_expected, ww.periods_present, ww.lag_hours) == (3, 2, 7 * 24 + 10)
     e = rows["ED_WAIT_TIMES"]
     assert (e.periods_expected, e.periods_present, e.lag_hours, e.meets_target) == (4, 2, 3.0, False)
+
+
+def test_wait_series_orders_points_with_null_waits_first(spark):
+    t = dt.datetime(2025, 12, 1, 9)
+    rows = spark.createDataFrame([("Corville Lakeshore Memorial Hospital", 157, t),
+                                  ("Corville Lakeshore Memorial Hospital", None, t),
+                                  ("Corville Lakeshore Memorial Hospital", 45, t - dt.timedelta(hours=3))],
+                                 "hospital_name string, wait_total_minutes bigint, scraped_at timestamp")
+    series = ed.wait_series(rows).first()
+    assert series.short_name == "Corville LM"
+    assert [(p.wait_total_minutes, p.wait_label) for p in series.points] == [(45, "45m"), (None, None), (157, "2h 37m")]
