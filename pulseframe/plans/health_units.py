@@ -64,7 +64,7 @@ def report_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
     return surge_alerts(positivity_trends(read_table(spark, root, "lab_tests")))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used to check the reports.
+# Check SQL (DuckDB dialect) over the landed tables, used to check the reports.
 
 PEDIATRIC_CASES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM age_case_counts

@@ -82,7 +82,7 @@ def report_school_outbreaks_clean(spark: SparkSession, root: str, as_of: dt.date
     return cleaned(base_table(spark, root), as_of)
 
 
-# Reference SQL (DuckDB dialect) over the landed ``outbreak_records`` table, used to check the reports.
+# Check SQL (DuckDB dialect) over the landed ``outbreak_records`` table, used to check the reports.
 
 def _filled(a: str, b: str) -> str:
     return f"COALESCE(NULLIF({a}, ''), NULLIF({b}, ''))"

@@ -162,7 +162,7 @@ def report_school_cases_clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(base_table(spark, root))
 
 
-# Reference SQL (DuckDB dialect) over the landed ``school_case_records`` table, used to check the reports.
+# Check SQL (DuckDB dialect) over the landed ``school_case_records`` table, used to check the reports.
 
 def _date_sql(c: str) -> str:
     number = f"TRY_CAST(replace({c}, '_', '') AS DOUBLE)"

@@ -203,7 +203,7 @@ def report_viral_trend_matrix(spark: SparkSession, root: str) -> DataFrame:
     return trend_matrix(viral_trends(base_table(spark, root)))
 
 
-# Reference SQL (DuckDB dialect) over the landed ``wastewater_feed`` table, used to check the reports.
+# Check SQL (DuckDB dialect) over the landed ``wastewater_feed`` table, used to check the reports.
 # Rounding goes through DECIMAL(28,9) so both engines round the same written digits.
 
 WASTEWATER_BASE_SQL = """

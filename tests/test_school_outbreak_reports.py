@@ -2,7 +2,7 @@ import pytest
 
 from pulseframe.plans import outbreaks as O
 from pulseframe.plans import schools as S
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (S.report_dedup_school_cases, S.DEDUP_SCHOOL_CASES_SQL),
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, report, sql):
+def test_matches_check_sql(spark, request, folder, report, sql):
     root = request.getfixturevalue(folder)
     assert_same(report(spark, root), root, sql)
 

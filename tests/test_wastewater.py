@@ -1,7 +1,7 @@
 import pytest
 
 from pulseframe.plans import wastewater as W
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (W.report_dedup_wastewater, W.DEDUP_WASTEWATER_SQL),
@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, report, sql):
+def test_matches_check_sql(spark, request, folder, report, sql):
     root = request.getfixturevalue(folder)
     assert_same(report(spark, root), root, sql)
