@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same landed tables."""
+"""Compare a Spark result with DuckDB running check SQL over the same landed tables."""
 
 from __future__ import annotations
 
