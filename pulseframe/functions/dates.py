@@ -32,20 +32,23 @@ def parse_mixed_date(text: Column) -> Column:
     to its first 10 characters and read as YYYY-MM-DD, then DD/MM/YYYY, then
     MM/DD/YYYY.  Anything else, or an impossible date, is NULL.
 
-    A number never has the shape of either date form, so the forms are
-    told apart by cheap character tests (all digits, a '/' present, a '-'
-    in fifth place) and only the rare rest meets the general number
-    pattern.  No parser is handed text of another shape: failed parses are
-    far slower than these tests.
+    A number never has the shape of either date form, so the forms are told
+    apart by cheap character tests and only the rare rest meets the general
+    number pattern.  Every cast carries its own shape test inside it: Spark
+    may evaluate a repeated sub-expression for all rows, and a cast that
+    fails (throws internally) costs far more than the test.
     """
     head = F.substring(text, 1, 10)
-    plain = F.when(digits_only(text), _epoch_date(text.try_cast("double")))
-    slashed = F.when(F.instr(head, "/") > 0, F.coalesce(F.try_to_date(head, "d/M/yyyy"),
-                                                        F.try_to_date(head, "M/d/yyyy")))
-    dashed = F.when(F.substring(text, 5, 1) == "-", F.try_to_date(head, "yyyy-M-d"))
-    general = F.when(text.rlike(_NUMBER_TEXT), _epoch_date(F.regexp_replace(text, "_", "").try_cast("double")))
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast("date")).when(
-        digits_only(text), plain).otherwise(F.coalesce(slashed, dashed, general))
+    digits = F.when(digits_only(text), text).try_cast("double")
+    general = F.when(text.rlike(_NUMBER_TEXT), F.regexp_replace(text, "_", "")).try_cast("double")
+    ymd = F.when(head.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), head).try_cast("date")
+    # The usual shape first.  A '-' in fifth place after 'e' or white space belongs to a number.
+    dashed = (F.substring(text, 5, 1) == "-") & ~F.substring(text, 4, 1).isin("e", "E", " ", "\t")
+    return (F.when(text.isNull() | (text == ""), F.lit(None).cast("date"))
+            .when(dashed, ymd)
+            .when(digits_only(text), _epoch_date(digits))
+            .when(F.instr(head, "/") > 0, F.coalesce(F.try_to_date(head, "d/M/yyyy"), F.try_to_date(head, "M/d/yyyy")))
+            .otherwise(_epoch_date(general)))
 
 
 def parse_iso_date(text: Column) -> Column:
