@@ -30,13 +30,14 @@ def fact_table(base: DataFrame) -> DataFrame:
 
 
 def cases_by_board(base: DataFrame) -> DataFrame:
-    """Per board (exact text): distinct schools, total cases, first and last report dates."""
+    """Per board (exact text): distinct schools, total cases, first and last report dates; most cases first."""
     return (base.filter(F.col("school_board").isNotNull())
             .groupBy("school_board").agg(
                 F.count_distinct("school_name").alias("total_schools"),
                 F.sum("confirmed_cases").alias("total_cases"),
                 F.max("reported_date").alias("latest_report_date"),
-                F.min("reported_date").alias("earliest_report_date")))
+                F.min("reported_date").alias("earliest_report_date"))
+            .orderBy(F.col("total_cases").desc_nulls_last(), F.col("school_board")))
 
 
 def weekly_summary(base: DataFrame, with_mean: bool = True) -> DataFrame:
