@@ -106,3 +106,16 @@ def test_wait_series_orders_points_with_null_waits_first(spark):
     series = ed.wait_series(rows).first()
     assert series.short_name == "Corville LM"
     assert [(p.wait_total_minutes, p.wait_label) for p in series.points] == [(45, "45m"), (None, None), (157, "2h 37m")]
+
+
+def test_reconcile_counts_agree_with_the_tables(spark, small):
+    from pulseframe.plans import outbreaks as O
+    from pulseframe.plans import schools as S
+    from pulseframe.plans import wastewater as W
+
+    rows = {r.dataset: r for r in operations.report_reconcile_counts(spark, small).collect()}
+    assert rows["WASTEWATER_SURVEILLANCE"].distinct_keys == W.report_dedup_wastewater(spark, small).count()
+    assert rows["WASTEWATER_SURVEILLANCE"].mart_rows == W.report_fct_wastewater_weekly(spark, small).count()
+    assert rows["SCHOOL_CASES"].distinct_keys == rows["SCHOOL_CASES"].mart_rows == S.report_fct_school_cases(spark, small).count()
+    assert rows["OUTBREAKS"].distinct_keys == O.report_dedup_outbreaks(spark, small).count()
+    assert rows["OUTBREAKS"].mart_rows == O.report_education_outbreaks(spark, small).count()
