@@ -23,7 +23,7 @@ from pulseframe.operators.normalize import (OUTBREAK_COLUMNS, SCHOOL_CASE_COLUMN
                                             filter_province, normalize_outbreaks, normalize_school_cases,
                                             normalize_wastewater)
 from pulseframe.session import scratch_dir
-from pulseframe.sources.tables import read_table, read_with_row_key
+from pulseframe.sources.tables import read_table, read_with_row_key, spread
 from pulseframe.store import TableStore
 
 RAW_WASTEWATER = "wastewater_surveillance"
@@ -216,7 +216,8 @@ def ingest_all_feeds(spark: SparkSession, root: str, store: TableStore) -> DataF
     """
     loads = [
         lambda: ingest_wastewater(spark, read_with_row_key(spark, root, "wastewater_feed"), store, api_url=root),
-        lambda: ingest_school_cases(spark, read_with_row_key(spark, root, "school_case_records"), store, api_url=root),
+        lambda: ingest_school_cases(spark, spread(read_with_row_key(spark, root, "school_case_records")), store,
+                                    api_url=root),
         lambda: ingest_outbreaks(spark, read_with_row_key(spark, root, "outbreak_records"), store, api_url=root),
         lambda: ingest_ed_pages(spark, read_table(spark, root, "ed_pages"), read_table(spark, root, "ed_targets"),
                                 store, api_url=root),
@@ -254,7 +255,7 @@ def run_ingest_wastewater(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_school_cases(spark: SparkSession, root: str) -> DataFrame:
-    result = ingest_school_cases(spark, read_with_row_key(spark, root, "school_case_records"), _fresh_store(spark),
+    result = ingest_school_cases(spark, spread(read_with_row_key(spark, root, "school_case_records")), _fresh_store(spark),
                                  api_url=root)
     return _written(spark, result, SCHOOL_CASE_COLUMNS)
 
@@ -266,7 +267,7 @@ def run_ingest_outbreaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_ed_pages(spark: SparkSession, root: str) -> DataFrame:
-    result = ingest_ed_pages(spark, read_table(spark, root, "ed_pages"), read_table(spark, root, "ed_targets"),
+    result = ingest_ed_pages(spark, spread(read_table(spark, root, "ed_pages")), read_table(spark, root, "ed_targets"),
                              _fresh_store(spark), api_url=root)
     return _written(spark, result, ["page_id", "scraped_at", "source_updated", "hospital_code", "hospital_name",
                                     "region", "wait_hours", "wait_minutes", "wait_total_minutes", "network", "city",

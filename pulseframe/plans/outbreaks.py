@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions import codes
 from pulseframe.operators.dedup import latest_per_key
 from pulseframe.operators.normalize import OUTBREAK_COLUMNS, normalize_outbreaks
-from pulseframe.sources.tables import read_table
+from pulseframe.sources.tables import read_table, spread
 
 
 def dedup_outbreaks(normalized: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def cleaned(base: DataFrame, as_of: dt.date) -> DataFrame:
 
 def base_table(spark: SparkSession, root: str) -> DataFrame:
     """``dedup_outbreaks`` over every landed outbreak record in school and child-care settings."""
-    return dedup_outbreaks(normalize_outbreaks(read_table(spark, root, "outbreak_records"))).select(
+    return dedup_outbreaks(normalize_outbreaks(spread(read_table(spark, root, "outbreak_records")))).select(
         *OUTBREAK_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions.numbers import round_decimal
 from pulseframe.operators.dedup import latest_per_key
 from pulseframe.operators.normalize import SCHOOL_CASE_COLUMNS, normalize_school_cases
-from pulseframe.sources.tables import read_table
+from pulseframe.sources.tables import read_table, spread
 
 KEY = ["school_name", "reported_date"]
 
@@ -123,7 +123,7 @@ def cleaned(base: DataFrame) -> DataFrame:
 
 def base_table(spark: SparkSession, root: str) -> DataFrame:
     """``dedup_school_cases`` over every landed school-case record."""
-    return dedup_school_cases(normalize_school_cases(read_table(spark, root, "school_case_records"))).select(
+    return dedup_school_cases(normalize_school_cases(spread(read_table(spark, root, "school_case_records")))).select(
         *SCHOOL_CASE_COLUMNS)
 
 

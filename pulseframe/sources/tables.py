@@ -16,6 +16,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a few-split input over all cores before CPU-heavy per-row parsing.
+
+    A landed file holds one split per parquet row group, so a small table
+    may arrive as one or two tasks while the cluster has hundreds of cores.
+    When the input has fewer partitions than the default parallelism it is
+    round-robin repartitioned (a cheap shuffle of a small input); a large
+    input already has more splits than cores and passes through untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_with_row_key(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed table and add ``_row_key``: a stable hash of file and row position.
 
