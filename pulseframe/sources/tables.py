@@ -22,11 +22,17 @@ def spread(df: DataFrame) -> DataFrame:
     A landed file holds one split per parquet row group, so a small table
     may arrive as one or two tasks while the cluster has hundreds of cores.
     When the input has fewer partitions than the default parallelism it is
-    round-robin repartitioned (a cheap shuffle of a small input); a large
-    input already has more splits than cores and passes through untouched.
+    hash-repartitioned by row position (a cheap shuffle of a small input);
+    a large input already has more splits than cores and passes through
+    untouched.  The input must come straight from a file scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hashing each row's file position spreads rows evenly and deterministically, without the local
+    # sort that a round-robin repartition needs to stay deterministic on retries.
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.repartition(target, position)
 
 
 def read_with_row_key(spark: SparkSession, root: str, name: str) -> DataFrame:
