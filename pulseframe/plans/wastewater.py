@@ -69,7 +69,7 @@ def current_week(base: DataFrame, province: str = "Ontario", year: int | None =
     else:
         year_value = F.lit(year)
     in_year = rows.filter(F.col("epi_year") == year_value)
-    code = F.col("epi_year") * 100 + F.col("epi_week")
+    code = F.try_add(F.try_multiply(F.col("epi_year"), F.lit(100)), F.col("epi_week"))
     latest = in_year.agg(F.max(code)).scalar()
     week_rows = in_year.filter(code == latest)
     return week_rows.groupBy("virus_name").agg(

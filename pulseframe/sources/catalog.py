@@ -83,7 +83,7 @@ def _datastore_pages(responses: DataFrame) -> DataFrame:
         F.col("_b.error.message").alias("error_message"),
         F.col("_b.result.total").alias("total"), F.col("_b.result.records").alias("records"))
     ends = (F.coalesce(F.size("records"), F.lit(0)) <= 0) | (
-        (F.col("offset") + F.col("limit")) >= F.col("total"))
+        F.try_add(F.col("offset"), F.col("limit")) >= F.col("total"))
     # Pages run in offset order up to and including the first that ends the listing.
     by_offset = Window.partitionBy("resource_id").orderBy("offset", "response_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -101,7 +101,7 @@ def flatten_datastore(responses: DataFrame) -> DataFrame:
     failed = pages.filter("failed").select("resource_id").distinct()
     good = pages.join(failed, "resource_id", "left_anti")
     return good.select("resource_id", "offset", F.posexplode(F.coalesce("records", F.array())).alias("i", "record")
-                       ).select("resource_id", (F.col("offset") + F.col("i")).alias("position"), "record")
+                       ).select("resource_id", F.try_add(F.col("offset"), F.col("i")).alias("position"), "record")
 
 
 def failed_resources(responses: DataFrame) -> DataFrame:
