@@ -127,3 +127,11 @@ OUTBREAK_SUMMARY_SQL = OUTBREAK_BASE_SQL + """
 SELECT institution_type, outbreak_status, CAST(count(*) AS BIGINT) AS outbreak_count,
        CAST(sum(total_cases) AS BIGINT) AS total_cases
 FROM base GROUP BY ALL"""
+
+SCHOOL_OUTBREAKS_CLEAN_SQL = OUTBREAK_BASE_SQL + """
+, as_of AS (SELECT CAST(max(fetched_at) AS DATE) AS d FROM outbreak_records)
+SELECT outbreak_id, date_outbreak_began, date_outbreak_declared_over, outbreak_status,
+       CAST(COALESCE(date_outbreak_declared_over, as_of.d) - date_outbreak_began AS BIGINT) AS duration_days,
+       institution_name, institution_city, institution_type, total_cases, phu_id, phu_name,
+       (COALESCE(phu_id = '2236', false) OR COALESCE(contains(lower(phu_name), 'lakeview region'), false)) AS is_home
+FROM base, as_of WHERE outbreak_id IS NOT NULL AND date_outbreak_began IS NOT NULL"""
