@@ -22,6 +22,10 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
