@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +25,20 @@ def spread(df: DataFrame) -> DataFrame:
     When the input has fewer partitions than the default parallelism it is
     hash-repartitioned by row position (a cheap shuffle of a small input);
     a large input already has more splits than cores and passes through
-    untouched.  The input must come straight from a file scan.
+    untouched.  Input that does not come straight from a file scan is
+    spread round-robin.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     # Hashing each row's file position spreads rows evenly and deterministically, without the local
     # sort that a round-robin repartition needs to stay deterministic on retries.
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return df.repartition(target, position)
+    try:
+        position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return df.repartition(target, position).select(*df.columns)
+    except AnalysisException:
+        # Not a direct file scan: no row positions to hash, so spread round-robin instead.
+        return df.repartition(target)
 
 
 def read_with_row_key(spark: SparkSession, root: str, name: str) -> DataFrame:

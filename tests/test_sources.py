@@ -59,3 +59,14 @@ def test_union_networks_fills_missing_columns(spark):
     b = spark.createDataFrame([("B", 20, "Net")], "hospital_name string, wait_total_minutes bigint, network string")
     rows = sorted(tuple(r) for r in union_networks(a, b).select("hospital_name", "network").collect())
     assert rows == [("A", None), ("B", "Net")]
+
+
+def test_spread_keeps_rows_and_columns(spark, small):
+    from pulseframe.sources.tables import spread
+
+    scanned = read_table(spark, small, "lab_tests")
+    made = spark.createDataFrame([(i, str(i)) for i in range(50)], "a int, b string").coalesce(1)
+    for df in (scanned, made):
+        out = spread(df)
+        assert out.columns == df.columns
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
