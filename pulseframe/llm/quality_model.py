@@ -29,7 +29,8 @@ def buckets(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the words and n-grams in UTF-8 bytes, and the byte at which each begins.
 
     ``raw`` must begin and end with white space.  An n-gram may include the
-    white space on either side of its word, which marks the word's edges.
+    white space on either side of its word, which marks the word's edges.  A
+    pair of equal words has one bucket, whatever the word.
     """
     space = raw <= 32
     value = np.where(space, 0, raw).astype("u4") + np.uint32(1)
@@ -39,8 +40,10 @@ def buckets(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         since = np.zeros(len(raw), "i4")
         since[starts] = np.diff(starts, prepend=0)
         weight = _POWERS[(np.arange(len(raw)) - np.cumsum(since)) & 255]
-        found.append(np.add.reduceat(np.where(space, 0, value * weight), starts, dtype="u4"))
-        places.append(starts)
+        words = np.add.reduceat(np.where(space, 0, value * weight), starts, dtype="u4")
+        again = np.append(False, words[1:] == words[:-1])
+        found += [words, np.full(again.sum(), 1, "u4")]
+        places += [starts, starts[again]]
     for n in [n for n in NGRAMS if n <= len(raw)]:
         code = value[:len(raw) - n + 1].copy()
         inner = np.zeros(len(code), bool)
@@ -89,7 +92,7 @@ class Training:
 
     per_class: int = 1500
     dimensions: int = 8
-    epochs: int = 5
+    epochs: int = 4
     rate: float = 2.0
     seed: int = 7
 
