@@ -119,6 +119,13 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], leas
         "copies", F.floor(F.col("rate") + drawn).cast("int"))
 
 
+def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as ``mixed(doc_id, copies)`` says; rows with one doc_id get the same number."""
+    copies = mixed.groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
+    drawn = docs.join(copies, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_mixed_id")))
+    return drawn.select(docs["*"], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+
+
 def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled table: texts that reviewers have seen, with their language as domain."""
     return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))

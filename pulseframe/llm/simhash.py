@@ -233,6 +233,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is the smallest of its group; all columns stay.
+
+    Rows that repeat both doc_id and text are reduced to one.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = saved(groups.groupBy(F.col("doc_id").alias("_first")).count(), "simhash-first")
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_first"))
+    kept = docs.join(first.select("_first"), same, "left_semi")
+    repeated = first.filter("count > 1").select("_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def report_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most three differing bits."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=3)
