@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulseframe.functions.numbers import NUMBER_TEXT
+
 # Dates a calendar can hold: 0001-01-01 to 9999-12-31, in seconds from the epoch.
 _MIN_SECONDS = -62135596800
 _MAX_SECONDS = 253402300799
-_NUMBER_TEXT = r"^\s*[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?\s*$"
 
 
 def _epoch_date(number: Column) -> Column:
@@ -40,7 +41,7 @@ def parse_mixed_date(text: Column) -> Column:
     """
     head = F.substring(text, 1, 10)
     digits = F.when(digits_only(text), text).try_cast("double")
-    general = F.when(text.rlike(_NUMBER_TEXT), F.regexp_replace(text, "_", "")).try_cast("double")
+    general = F.when(text.rlike(NUMBER_TEXT), F.regexp_replace(text, "_", "")).try_cast("double")
     ymd = F.when(head.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), head).try_cast("date")
     # The usual shape first.  A '-' in fifth place after 'e' or white space belongs to a number.
     dashed = (F.substring(text, 5, 1) == "-") & ~F.substring(text, 4, 1).isin("e", "E", " ", "\t")

@@ -98,8 +98,9 @@ def after_mark(mark: tuple[int, int] | None, year: str = "epiyear", week: str =
     if mark is None:
         return F.lit(True)
     y, w = mark
-    known = F.col(year).isNotNull() & F.col(week).isNotNull()
-    return known & ((F.col(year) > F.lit(y)) | ((F.col(year) == F.lit(y)) & (F.col(week) > F.lit(w))))
+    own_year, own_week = F.col(year).try_cast("bigint"), F.col(week).try_cast("bigint")  # text drops hold junk years
+    passes = (own_year > F.lit(y)) | ((own_year == F.lit(y)) & (own_week > F.lit(w)))
+    return own_year.isNotNull() & own_week.isNotNull() & passes
 
 
 def wastewater_raw_rows(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions import codes
-from pulseframe.functions.numbers import exact_decimal, round_decimal, round_half_up
+from pulseframe.functions.numbers import exact_mean, percent_change, round_half_up
 from pulseframe.operators.dedup import latest_per_key
 from pulseframe.operators.normalize import filter_province, normalize_wastewater
 from pulseframe.sources.tables import read_table
@@ -76,7 +76,7 @@ def current_week(base: DataFrame, province: str = "Ontario", year: int | None =
         F.first("epi_year").alias("epi_year"),
         F.first("epi_week").alias("epi_week"),
         F.count_distinct("location").alias("sites_reporting"),
-        round_decimal(F.avg(exact_decimal(F.col("viral_load_avg"))), 2).alias("avg_viral_load"),
+        round_half_up(exact_mean(F.col("viral_load_avg")), 2).alias("avg_viral_load"),
         round_half_up(F.max("viral_load_avg"), 2).alias("max_viral_load"),
         round_half_up(F.min("viral_load_avg"), 2).alias("min_viral_load"))
 
@@ -96,9 +96,7 @@ def site_trends(base: DataFrame, province: str = "Ontario") -> DataFrame:
     rows = filter_province(base, province).filter(F.col("epi_year").isNotNull() & F.col("epi_week").isNotNull())
     w = Window.partitionBy("location", "virus_name").orderBy("epi_year", "epi_week")
     prev = F.lag("viral_load_avg").over(w)
-    cur_d, prev_d = exact_decimal(F.col("viral_load_avg")), exact_decimal(F.col("prev_week_load"))
-    # Multiply before dividing so the quotient keeps its decimal digits in percent units.
-    change = F.when(prev_d != 0, round_decimal(F.try_divide((cur_d - prev_d) * 100, prev_d), 1))
+    change = percent_change(F.col("viral_load_avg"), F.col("prev_week_load"))
     return (rows.withColumn("prev_week_load", prev)
             .select("epi_year", "epi_week", "week_start", "virus_name", "location", "city", "viral_load_avg",
                     "viral_load_min", "viral_load_max", "prev_week_load",
@@ -115,7 +113,7 @@ def viral_trends(base: DataFrame, province: str = "Ontario", min_year: int = 202
     rows = (filter_province(base, province)
             .filter((F.col("epi_year") >= min_year) & F.col("epi_week").isNotNull()))
     weekly = rows.groupBy("epi_year", "epi_week", "virus_name").agg(
-        F.avg(exact_decimal(F.col("viral_load_avg"))).alias("_mean"))
+        exact_mean(F.col("viral_load_avg")).alias("_mean"))
     return trend_columns(weekly)
 
 
@@ -123,10 +121,10 @@ def trend_columns(weekly: DataFrame) -> DataFrame:
     """Rounded mean, previous week's mean and change from a (year, week, virus, _mean) table."""
     w = Window.partitionBy("virus_name").orderBy("epi_year", "epi_week")
     prev = F.lag("_mean").over(w)
-    change = F.when(prev != 0, round_decimal(F.try_divide((F.col("_mean") - prev) * 100, prev), 1))
-    return weekly.select("epi_year", "epi_week", "virus_name",
-                         round_decimal(F.col("_mean"), 2).alias("avg_viral_load"),
-                         round_decimal(prev, 2).alias("prev_week_avg"),
+    change = percent_change(F.col("_mean"), F.col("_prev"))
+    return weekly.withColumn("_prev", prev).select("epi_year", "epi_week", "virus_name",
+                         round_half_up(F.col("_mean"), 2).alias("avg_viral_load"),
+                         round_half_up(F.col("_prev"), 2).alias("prev_week_avg"),
                          change.alias("week_over_week_pct"))
 
 
@@ -140,7 +138,7 @@ def season_summary(base: DataFrame, province: str = "Ontario", year: int = 2025,
     rows = filter_province(base, province).filter((F.col("epi_year") == year) & (F.col("epi_week") >= from_week))
     return rows.groupBy("epi_week", "virus_name").agg(
         F.count_distinct("location").alias("sites_reporting"),
-        round_decimal(F.avg(exact_decimal(F.col("viral_load_avg"))), 2).alias("avg_viral_load"),
+        round_half_up(exact_mean(F.col("viral_load_avg")), 2).alias("avg_viral_load"),
         round_half_up(F.max("viral_load_avg"), 2).alias("max_viral_load"),
         F.array_join(F.array_sort(F.collect_set("location")), ", ").alias("locations"))
 

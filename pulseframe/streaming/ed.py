@@ -9,6 +9,7 @@ from pulseframe.functions import codes
 from pulseframe.operators.dedup import latest_per_key
 from pulseframe.plans import ingest
 from pulseframe.store import TableStore
+from pulseframe.streaming.wastewater import batch_segment
 
 MART_COLUMNS = ["id", "scraped_at", "source_updated", "hospital_name", "region", "wait_hours", "wait_minutes",
                 "wait_total_minutes", "wait_severity"]
@@ -69,21 +70,23 @@ def start_history(readings: DataFrame, store: TableStore, checkpoint: str, avail
     return writer.start()
 
 
-def page_batch_writer(store: TableStore, targets: DataFrame):
+def page_batch_writer(store: TableStore, targets: DataFrame, checkpoint: str):
     """``foreachBatch`` function loading each batch of pages once, with a log row per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        segment = f"batch-{batch_id:012d}"
+        segment = batch_segment(checkpoint, batch_id)
         if store.has_segment(ingest.RAW_ED, segment):
             return
-        ingest.ingest_ed_pages(batch.sparkSession, batch, targets, store, api_url="stream", segment=segment)
+        result = ingest.ingest_ed_pages(batch.sparkSession, batch, targets, store, api_url="stream", segment=segment)
+        if result.status == "FAILED":  # stops the stream before its checkpoint moves on, so a restart tries again
+            raise RuntimeError(f"page load failed: {result.error_message}")
 
     return write
 
 
 def start_page_ingest(pages: DataFrame, targets: DataFrame, store: TableStore, checkpoint: str,
                       available_now: bool = True, interval: str = "3 hours"):
-    writer = pages.writeStream.foreachBatch(page_batch_writer(store, targets)).option("checkpointLocation",
+    writer = pages.writeStream.foreachBatch(page_batch_writer(store, targets, checkpoint)).option("checkpointLocation",
                                                                                        checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

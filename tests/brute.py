@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import html
 import re
+from decimal import Decimal
 
 WS = r"\s"  # Python's \s already covers Unicode white space, U+00A0 included
 
@@ -13,12 +14,11 @@ def count(text):
     if text is None or text == "":
         return 0
     try:
-        value = float(text)
-    except ValueError:
-        return 0
-    if value != value or value in (float("inf"), float("-inf")) or abs(value) >= 9.2e18:
+        float(text)
+        whole = int(Decimal(text.strip()))
+    except (ValueError, OverflowError, ArithmeticError):
         return 0
-    return int(value)
+    return whole if -(1 << 63) <= whole < 1 << 63 else 0
 
 
 def mixed_date(text):
@@ -51,7 +51,7 @@ def page_text(page):
     out = re.sub(r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>", "", page)
     out = re.sub(r"(?s)<!--.*?-->", "", out)
     out = re.sub(r"<[^>]*>", "", out)
-    return re.sub(r"&(#[0-9]{1,8};|#[xX][0-9a-fA-F]{1,8};|[A-Za-z][A-Za-z0-9]*;)",
+    return re.sub(r"&(#[0-9]+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]*;)",
                   lambda m: html.unescape(m.group(0)) if m.group(0)[1:] in html.entities.html5
                   or m.group(0)[1] == "#" else m.group(0), out)
 

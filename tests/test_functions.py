@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pulseframe.functions import codes
+from pulseframe.functions import codes, numbers, text
 from pulseframe.functions.dates import parse_mixed_date
 from pulseframe.functions.numbers import parse_count, round_half_up
 from pulseframe.functions.text import duration_parts, last_updated, page_text
@@ -97,3 +97,25 @@ def test_page_text_edge_cases(spark):
             "ashgrove</span><span>01<!-- c -->")
     got = one_column(spark, [page, None, ""], page_text)
     assert got == ["a &lt; b –'A&bogus; & xashgrove01", None, ""]
+
+
+def test_numbers_of_any_size_keep_their_digits(spark):
+    long = "9" * 2000 + ".5"
+    cases = {"1234567890123456789": 1234567890123456789, str((1 << 63) - 1): (1 << 63) - 1, str(1 << 63): 0, long: 0,
+             "0" * 50 + "7": 7, "3.99999999999999999": 3, "1.5e3": 1500, "1_000": 1000, "1__0": 0, "_1": 0, "-3.7": -3, ".5": 0}
+    df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", numbers.parse_count(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in df.collect()} == cases
+
+
+def test_means_and_changes_of_large_and_close_values(spark):
+    df = spark.createDataFrame([(1e21,), (10.0,)], "x double")
+    assert df.select(numbers.exact_mean(F.col("x"))).first()[0] == pytest.approx(5e20)
+    pairs = spark.createDataFrame([(20010.001, 20000.001, 0.0), (10.05, 10.0, 0.5), (5.0, 0.0, None), (1e25, 1e24, 900.0)],
+                                  "a double, b double, want double")
+    for r in pairs.withColumn("got", numbers.percent_change(F.col("a"), F.col("b"))).collect():
+        assert r.got == r.want
+
+
+def test_character_references_of_any_length(spark):
+    df = spark.createDataFrame([("&#0000000065;&#x00000000042;&#99999999999999999999;",)], "t string")
+    assert df.select(text.decode_entities(F.col("t"))).first()[0] == "AB\ufffd"
