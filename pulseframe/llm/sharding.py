@@ -54,8 +54,9 @@ def rebalance(owner: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
         owner[slot] = shard
         heapq.heappush(heap, (least + sizes[slot], shard))
     load = np.bincount(owner, sizes, shards)
+    settled = np.zeros(shards, bool)  # heavy shards that one huge slot fills, so no exchange helps them
     for _ in range(100 * shards):
-        high, low = int(load.argmax()), int(load.argmin())
+        high, low = int(np.where(settled, -1, load).argmax()), int(load.argmin())
         gap = load[high] - load[low]
         give = np.flatnonzero(owner == high)
         take = np.append(np.flatnonzero(owner == low), -1)  # -1: give a slot and take none back
@@ -70,7 +71,10 @@ def rebalance(owner: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
                 k = int(left.argmin())
                 best = (left[k], give[k], take[order][near[k]], moved[k])
         if best is None or best[0] >= gap:
-            break
+            settled[high] = True
+            if settled.all():
+                break
+            continue
         owner[best[1]] = low
         if best[2] >= 0:
             owner[best[2]] = high
