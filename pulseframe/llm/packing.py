@@ -22,8 +22,9 @@ from pulseframe.llm.tables import read_table, saved
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_600_000
 _SEPARATOR = "\x01"
+_TAIL = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"  # signs that stay apart from the word before them; not the apostrophe
 
 
 class WordTokenizer:
@@ -31,8 +32,10 @@ class WordTokenizer:
 
     For tokenizers whose tokens never cross white space: a text's ids are
     then its words' ids in a row, and most words have been seen before.
-    New words are encoded in one call, with a mark between them whose id is
-    known.
+    New words are encoded many in one call.  Plain Latin words are encoded
+    in lower case and without the signs after them, as the tokenizer splits
+    and folds them itself; each ends with the only token that may end a word,
+    which tells them apart.  Between all others stands a mark with a known id.
     """
 
     def __init__(self, path: str):
@@ -41,6 +44,11 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        folds = np.array_equal(self._encode("Word."), np.concatenate([self._encode("word"), self._encode(".")]))
+        self.plain = folds and int(self.ends[self._encode("words")].sum()) == 1
         mark = self._encode(_SEPARATOR)
         self.mark = mark[0] if len(mark) == 1 else None
 
@@ -48,6 +56,32 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
+        if not self.plain:
+            return self._learn_marked(words)
+        parts, rest = [], []
+        for word in words:
+            body = word.rstrip(_TAIL)
+            stem = body.lower()
+            if stem.isalpha() and max(stem) < "\u0250":
+                parts.append((word, stem, word[len(body):]))
+            else:
+                rest.append(word)
+        rest += {tail for _, _, tail in parts}.difference(self.known, rest)
+        self._learn_marked(rest)
+        stems = list({stem for _, stem, _ in parts}.difference(self.known))
+        for at in range(0, len(stems), 20_000):
+            some = stems[at:at + 20_000]
+            ids = self._encode(" ".join(some))
+            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(cuts) == len(some):
+                raw = ids.tobytes()
+                self.known.update(zip(some, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
+            else:
+                self._learn_marked(some)
+        for word, stem, tail in parts:
+            self.known[word] = self.known[stem] + self.known[tail]
+
+    def _learn_marked(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark is not None and w.isprintable() and "<|" not in w]
         for at in range(0, len(plain), 20_000):
             part = plain[at:at + 20_000]
@@ -67,11 +101,13 @@ class WordTokenizer:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        new = set().union(*split).difference(self.known)
+        known = self.known
+        found = [[*map(known.get, words)] for words in split]
+        new = {w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
         if new:
             self._learn(list(new))
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+            found = [[known[w] if i is None else i for w, i in zip(words, ids)] for words, ids in zip(split, found)]
+        return [b"".join(ids) for ids in found]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
