@@ -46,7 +46,7 @@ class LoadResult:
     written: str | None = None
 
 
-def _now() -> dt.datetime:
+def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -59,7 +59,7 @@ def log_run(spark: SparkSession, store: TableStore, result: LoadResult, started:
     """Append one run row to the ingestion log."""
     run_id = run_id or uuid.uuid4().hex
     row = (int(uuid.UUID(run_id).int >> 66) if len(run_id) == 32 else abs(hash(run_id)) >> 2, run_id, started,
-           _now(), result.dataset_name, result.records_fetched, result.records_inserted, result.status,
+           utc_now(), result.dataset_name, result.records_fetched, result.records_inserted, result.status,
            result.error_message, api_url)
     store.append(LOG, spark.createDataFrame([row], schemas.INGESTION_LOG).coalesce(1))
 
@@ -118,7 +118,7 @@ def ingest_wastewater(spark: SparkSession, feed: DataFrame, store: TableStore, p
     a rerun on the same drops appends nothing.  Late rows and revisions of
     weeks already past the mark are not loaded.
     """
-    started = _now()
+    started = utc_now()
     try:
         mark = high_water_mark(store.read(RAW_WASTEWATER))
 
@@ -146,7 +146,7 @@ def outbreak_raw_rows(records: DataFrame, schools_only: bool = True) -> DataFram
 
 def _load_once(spark: SparkSession, store: TableStore, name: str, records: DataFrame,
                build: Callable[[DataFrame], DataFrame], api_url: str) -> LoadResult:
-    started = _now()
+    started = utc_now()
     try:
         if not store.is_empty(name):
             result = LoadResult(name, "SKIPPED", 0, 0, "target already has rows")
@@ -185,7 +185,7 @@ def ingest_ed_pages(spark: SparkSession, pages: DataFrame, targets: DataFrame, s
     nothing.  Pages that yield nothing go to the ``ed_page_errors`` table
     with their network and reason; they do not stop the other pages.
     """
-    started = _now()
+    started = utc_now()
     try:
         loaded = store.read(RAW_ED)
         fresh = pages if loaded is None else pages.join(loaded.select("page_id").distinct(), "page_id", "left_anti")
@@ -228,7 +228,7 @@ def ingest_all_feeds(spark: SparkSession, root: str, store: TableStore) -> DataF
     for name, load in zip(FEED_ORDER, loads):
         if failed:
             result = LoadResult(name, "FAILED", 0, 0, "not run")
-            log_run(spark, store, result, _now(), root)
+            log_run(spark, store, result, utc_now(), root)
         else:
             result = load()
             failed = result.status == "FAILED"
@@ -243,7 +243,7 @@ def _fresh_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_dir(spark, "store"))
 
 
-def _written(spark: SparkSession, result: LoadResult, columns: list[str]) -> DataFrame:
+def written_rows(spark: SparkSession, result: LoadResult, columns: list[str]) -> DataFrame:
     if result.status == "FAILED":
         raise RuntimeError(f"{result.dataset_name} load failed: {result.error_message}")
     return spark.read.parquet(result.written).select(*columns)
@@ -252,25 +252,25 @@ def _written(spark: SparkSession, result: LoadResult, columns: list[str]) -> Dat
 def run_ingest_wastewater(spark: SparkSession, root: str) -> DataFrame:
     result = ingest_wastewater(spark, read_with_row_key(spark, root, "wastewater_feed"), _fresh_store(spark),
                                api_url=root)
-    return _written(spark, result, WASTEWATER_OUTPUT)
+    return written_rows(spark, result, WASTEWATER_OUTPUT)
 
 
 def run_ingest_school_cases(spark: SparkSession, root: str) -> DataFrame:
     result = ingest_school_cases(spark, spread(read_with_row_key(spark, root, "school_case_records")), _fresh_store(spark),
                                  api_url=root)
-    return _written(spark, result, SCHOOL_CASE_COLUMNS)
+    return written_rows(spark, result, SCHOOL_CASE_COLUMNS)
 
 
 def run_ingest_outbreaks(spark: SparkSession, root: str) -> DataFrame:
     result = ingest_outbreaks(spark, read_with_row_key(spark, root, "outbreak_records"), _fresh_store(spark),
                               api_url=root)
-    return _written(spark, result, OUTBREAK_COLUMNS)
+    return written_rows(spark, result, OUTBREAK_COLUMNS)
 
 
 def run_ingest_ed_pages(spark: SparkSession, root: str) -> DataFrame:
     result = ingest_ed_pages(spark, spread(read_table(spark, root, "ed_pages")), read_table(spark, root, "ed_targets"),
                              _fresh_store(spark), api_url=root)
-    return _written(spark, result, ["page_id", "scraped_at", "source_updated", "hospital_code", "hospital_name",
+    return written_rows(spark, result, ["page_id", "scraped_at", "source_updated", "hospital_code", "hospital_name",
                                     "region", "wait_hours", "wait_minutes", "wait_total_minutes", "network", "city",
                                     "region_name"])
 

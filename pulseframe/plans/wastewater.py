@@ -7,7 +7,7 @@ that rounding half away from zero acts on the written digits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions import codes
@@ -25,6 +25,12 @@ TIE_BREAK = ["source_file", "province", "week_start", "site", "city", "country",
 VIRUS_COLUMNS = {"COVID-19": "covid_19", "Influenza A": "influenza_a", "Influenza B": "influenza_b", "RSV": "rsv"}
 
 
+def tie_order() -> list[Column]:
+    """Order of rows that landed at the same time: greatest loads first, then by the remaining columns."""
+    return [*[F.col(f"viral_load_{c}").desc_nulls_last() for c in ("avg", "min", "max")],
+            *[F.col(c).asc_nulls_last() for c in TIE_BREAK]]
+
+
 def dedup_wastewater(normalized: DataFrame) -> DataFrame:
     """Newest row per (epi_year, epi_week, virus_code, location); NULL keys group together.
 
@@ -33,10 +39,7 @@ def dedup_wastewater(normalized: DataFrame) -> DataFrame:
     ordered by their remaining columns, so reruns keep the same row.  Other
     columns of the input are carried along.
     """
-    order = [F.col("landed_at").desc(), F.col("viral_load_avg").desc_nulls_last(),
-             F.col("viral_load_min").desc_nulls_last(), F.col("viral_load_max").desc_nulls_last(),
-             *[F.col(c).asc_nulls_last() for c in TIE_BREAK]]
-    return latest_per_key(normalized, KEY, order)
+    return latest_per_key(normalized, KEY, [F.col("landed_at").desc(), *tie_order()])
 
 
 def staging(base: DataFrame, province: str = "Ontario", min_year: int = 2024) -> DataFrame:

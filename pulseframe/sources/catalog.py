@@ -76,7 +76,7 @@ def flatten_fields(responses: DataFrame) -> DataFrame:
 def _datastore_pages(responses: DataFrame) -> DataFrame:
     """Data-store pages with paging fields and whether each is taken and whether it failed."""
     rows = _parsed(responses, "datastore_search", DATASTORE).select(
-        "response_id", _param("request", "resource_id").alias("resource_id"),
+        "response_id", "fetched_at", _param("request", "resource_id").alias("resource_id"),
         _param("request", "limit").try_cast("bigint").alias("limit"),
         _param("request", "offset").try_cast("bigint").alias("offset"),
         (~F.col("_ok") | ~F.coalesce(F.col("_b.success"), F.lit(False))).alias("failed"),
@@ -91,17 +91,23 @@ def _datastore_pages(responses: DataFrame) -> DataFrame:
     return rows.withColumn("taken", ~ended_before)
 
 
+def resource_records(responses: DataFrame) -> DataFrame:
+    """Records as in ``flatten_datastore``, with their page's fetch time and their place in it."""
+    pages = _datastore_pages(responses).filter("taken")
+    failed = pages.filter("failed").select("resource_id").distinct()
+    good = pages.join(failed, "resource_id", "left_anti")
+    return good.select("resource_id", "response_id", "fetched_at", "offset",
+                       F.posexplode(F.coalesce("records", F.array())).alias("index", "record"))
+
+
 def flatten_datastore(responses: DataFrame) -> DataFrame:
     """One row per record of the taken pages of every resource with no failed page.
 
     ``position`` is the page offset plus the record's index in its page;
     ``record`` maps each field to its text, a JSON null kept as a NULL value.
     """
-    pages = _datastore_pages(responses).filter("taken")
-    failed = pages.filter("failed").select("resource_id").distinct()
-    good = pages.join(failed, "resource_id", "left_anti")
-    return good.select("resource_id", "offset", F.posexplode(F.coalesce("records", F.array())).alias("i", "record")
-                       ).select("resource_id", F.try_add(F.col("offset"), F.col("i")).alias("position"), "record")
+    return resource_records(responses).select(
+        "resource_id", F.try_add(F.col("offset"), F.col("index")).alias("position"), "record")
 
 
 def failed_resources(responses: DataFrame) -> DataFrame:
@@ -112,6 +118,25 @@ def failed_resources(responses: DataFrame) -> DataFrame:
         .alias("error_message"))
 
 
+def dataset_resource(responses: DataFrame, dataset: str) -> str:
+    """The resource of ``dataset`` in its latest listing, once its pages have landed without a failure.
+
+    Raises LookupError when there is no listing, resource or page, or when a page failed.
+    """
+    listing = resolve_resources(responses).filter(F.col("dataset_name") == dataset).join(
+        responses.select("response_id", "fetched_at"), "response_id").orderBy(F.desc("fetched_at"), F.desc("response_id")).first()
+    if listing is None or listing["resource_id"] is None:
+        raise LookupError(f"{dataset}: " + ("no successful listing" if listing is None else "no CSV or JSON resource"))
+    resource = listing["resource_id"]
+    own = responses.filter((F.col("endpoint") == "datastore_search") & (_param("request", "resource_id") == resource))
+    if own.isEmpty():
+        raise LookupError(f"{dataset}: no landed page of resource {resource}")
+    failed = failed_resources(own).first()
+    if failed is not None:
+        raise LookupError(f"{dataset}: resource {resource} failed: {failed['error_message']}")
+    return resource
+
+
 def report_resolve_resources(spark: SparkSession, root: str) -> DataFrame:
     return resolve_resources(read_table(spark, root, "catalog_responses"))
 

@@ -22,14 +22,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A landed file holds one split per parquet row group, so a small table
     may arrive as one or two tasks while the cluster has hundreds of cores.
-    When the input has fewer partitions than the default parallelism it is
-    hash-repartitioned by row position (a cheap shuffle of a small input);
-    a large input already has more splits than cores and passes through
-    untouched.  Input that does not come straight from a file scan is
-    spread round-robin.
+    When the input has fewer partitions than the default parallelism, and
+    at most 32 (4 GB at Spark's default split size), it is
+    hash-repartitioned by row position; larger inputs are never shuffled
+    for this.  Input that does not come straight from a file scan is spread
+    round-robin.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, 33):
         return df
     # Hashing each row's file position spreads rows evenly and deterministically, without the local
     # sort that a round-robin repartition needs to stay deterministic on retries.

@@ -21,29 +21,29 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int):
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, digits)
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     return v
 
 
-def as_bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def as_bag(rows, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same(df, root: str, sql: str) -> None:
-    """Same columns (by name, in order) and the same multiset of rows."""
+def assert_same(df, root: str, sql: str, digits: int = 6) -> None:
+    """Same columns (by name, in order) and the same multiset of rows, with doubles equal to ``digits`` decimals."""
     cols, expected = duckdb_rows(root, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = as_bag(tuple(r) for r in df.collect())
-    want = as_bag(expected)
+    got = as_bag((tuple(r) for r in df.collect()), digits)
+    want = as_bag(expected, digits)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

@@ -44,3 +44,32 @@ def test_resolve_resources_prefers_first_csv_then_json(spark):
     ], SCHEMA)
     got = sorted(tuple(r) for r in catalog.resolve_resources(df).collect())
     assert got == [(1, "d1", "c", "Csv"), (2, "d2", "j", "JSON"), (3, "d3", None, None), (4, "d4", None, None)]
+
+
+def test_dataset_load_takes_the_latest_listing_and_reports_failures(spark):
+    import tempfile
+
+    from pulseframe.plans import catalog_loads, ingest
+    from pulseframe.store import TableStore
+
+    def show(rid, name, resource, day):
+        return (rid, "package_show", f"id={name}", dt.datetime(2025, 1, day), json.dumps(
+            {"success": True, "result": {"name": name, "resources": [{"id": resource, "format": "CSV"}]}}))
+
+    # Made-up responses: one dataset moved to another resource, one has a failed page, one has no page.
+    case = {"_id": 7, "school": "Elm", "reported_date": "2021-10-05", "confirmed_student_cases": "2", "confirmed_staff_cases": 1}
+    df = spark.createDataFrame([
+        show(1, "cases", "old", 1), show(2, "cases", "new", 2), show(3, "broken", "bad", 1), show(4, "bare", "none", 1),
+        page(5, "old", 5, 0, 1, [{"_id": 1, "school": "Oak"}]), page(6, "new", 5, 0, 2, [case, case]),
+        page(7, "bad", 5, 0, 2, [], success=False)], SCHEMA)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for dataset, reason in [("broken", "Access denied"), ("bare", "no landed page"), ("unknown", "no successful listing")]:
+        result = catalog_loads.load_dataset(spark, df, store, dataset)
+        assert result.status == "FAILED" and reason in result.error_message
+    assert catalog_loads.load_dataset(spark, df, store, "cases").records_inserted == 2
+    rows = store.read(ingest.RAW_SCHOOL_CASES).collect()
+    assert {(r.record_id, r.school_name, r.school_id, r.confirmed_cases, r.municipality, r.source_file) for r in rows} == {
+        (7, "Elm", "", 3, None, "new")}
+    assert len({r.id for r in rows}) == 2
+    assert catalog_loads.load_dataset(spark, df, store, "cases").status == "SKIPPED"
+    assert store.read(ingest.LOG).count() == 5
