@@ -24,24 +24,26 @@ DEDUP_PLANS = {
 def dedup_raw_tables(spark: SparkSession, store: TableStore) -> DataFrame:
     """Keep the newest row per natural key in each raw table; report rows before and after.
 
-    A table that fails to write keeps its current version, and the other
-    tables still run.
+    A failed write stops the job; that table and the ones after it keep
+    their current version.  Rows loaded meanwhile stay in the table.
     """
     rows = []
     for dataset, (name, _key, dedup) in DEDUP_PLANS.items():
-        current = store.read(name)
+        segments = store.segments(name)
+        current = store.read(name, segments=segments)
         if current is None:
             rows.append((dataset, 0, 0))
             continue
         before = current.count()
-        path = store.replace(name, dedup(current))
+        path = store.replace(name, dedup(current), segments)
         rows.append((dataset, before, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "dataset string, rows_before bigint, rows_after bigint")
 
 
 def backfill_ed_network(store: TableStore) -> str:
     """Rewrite the raw ED table with legacy home-network readings filled in; returns the new version."""
-    return store.replace(ingest.RAW_ED, ed.backfill_network(store.read(ingest.RAW_ED)))
+    segments = store.segments(ingest.RAW_ED)
+    return store.replace(ingest.RAW_ED, ed.backfill_network(store.read(ingest.RAW_ED, segments=segments)), segments)
 
 
 def run_dedup_raw_tables(spark: SparkSession, root: str) -> DataFrame:

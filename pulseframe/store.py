@@ -4,7 +4,9 @@ Layout: ``<root>/<table>/v<NNNNNN>/<segment>/`` where each segment is one
 committed Spark write (it holds ``_SUCCESS``).  A table's current version is
 the newest version with a committed segment; appends add a segment to it,
 and rewrites (deduplication, backfills, snapshots) write a whole new
-version, which becomes current only once its write has committed.  A failed
+version, which becomes current only once its write has committed.  A new
+version lists the older segments that it stands for, so rows appended while
+a rewrite runs stay part of the table.  A failed
 write leaves no ``_SUCCESS`` and is ignored, so readers never see a partial
 table.  File operations go through Hadoop's FileSystem API, so the same code
 runs on local disk, HDFS or an object store.
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_REPLACED = "_replaced"  # file in a version's folder: the older segments that its rewrite stands for
 
 
 class TableStore:
@@ -59,18 +62,38 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def _appended(self, name: str, below: int) -> list[str]:
+        """Appended segments, replaced ones too, of the versions before ``below``."""
+        return [p for v in self._versions(name) if v < below for p in self._segments(name, v)
+                if not p.rsplit("/", 1)[-1].startswith("rewrite-")]
+
+    def _replaced(self, name: str, version: int) -> set[str]:
+        path = self._Path(f"{self.root}/{name}/v{version:06d}/{_REPLACED}")
+        if not self._fs.exists(path):
+            return set()
+        stream = self._fs.open(path)
+        try:
+            return set(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n"))
+        finally:
+            stream.close()
+
     def segments(self, name: str) -> list[str]:
+        """The current version's segments, and those appended to older versions after its rewrite had begun."""
         version = self.current_version(name)
-        return [] if version is None else self._segments(name, version)
+        if version is None:
+            return []
+        older = self._appended(name, version)
+        replaced = self._replaced(name, version) if older else set()
+        return [p for p in older if p.rsplit("/", 1)[-1] not in replaced] + self._segments(name, version)
 
     def has_segment(self, name: str, segment: str) -> bool:
-        """Whether a committed segment written under the name ``segment`` exists."""
-        return any(p.rsplit("/", 1)[-1].startswith(f"{segment}-") for p in self.segments(name))
+        """Whether a segment was ever committed under the name ``segment``, replaced since or not."""
+        return any(p.rsplit("/", 1)[-1].startswith(f"{segment}-") for v in self._versions(name) for p in self._segments(name, v))
 
     # reading and writing --------------------------------------------------
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The table's current rows, or None when it has never been written."""
-        paths = self.segments(name)
+    def read(self, name: str, schema: StructType | None = None, segments: list[str] | None = None) -> DataFrame | None:
+        """The table's current rows (or those of ``segments``), or None when it has never been written."""
+        paths = self.segments(name) if segments is None else segments
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -92,13 +115,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, segments: list[str] | None = None) -> str:
         """Write ``df`` as a new version; it becomes current once the write commits.
 
         ``df`` may read from the table itself: the old version stays in place
-        until the new one is complete.
+        until the new one is complete.  It replaces the rows of ``segments``,
+        by default those that the table has now; segments appended later
+        stay.
         """
+        current = self.segments(name)
         version = (max(self._versions(name)) if self._versions(name) else 0) + 1
-        path = f"{self.root}/{name}/v{version:06d}/seg-{uuid.uuid4().hex}"
+        late = set() if segments is None else set(current) - set(segments)
+        replaced = [p.rsplit("/", 1)[-1] for p in self._appended(name, version) if p not in late]
+        folder = f"{self.root}/{name}/v{version:06d}"
+        stream = self._fs.create(self._Path(f"{folder}/{_REPLACED}"))
+        stream.write(bytearray("\n".join(replaced), "utf-8"))
+        stream.close()
+        path = f"{folder}/rewrite-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -26,6 +26,22 @@ def test_store_replace_keeps_old_version_when_write_fails(spark):
     assert sorted(r.id for r in store.read("t").collect()) == [10, 11]
 
 
+def test_rows_appended_during_a_rewrite_stay(spark):
+    store = fresh_store(spark)
+    ids = lambda: sorted(r.id for r in store.read("t").collect())
+    store.append("t", spark.range(3), "batch-1")
+    seen = store.segments("t")
+    old = store.read("t", segments=seen)
+    store.append("t", spark.range(7, 8))
+    store.replace("t", old.filter("id > 0"), seen)
+    assert ids() == [1, 2, 7]
+    assert store.has_segment("t", "batch-1")
+    store.append("t", spark.range(8, 9))
+    assert ids() == [1, 2, 7, 8]
+    store.replace("t", store.read("t").filter("id > 1"))
+    assert ids() == [2, 7, 8]
+
+
 def test_high_water_mark_filters_strictly_after(spark):
     stored = spark.createDataFrame([(2024, 52), (2025, 3), (None, 9)], "epi_year bigint, epi_week bigint")
     mark = ingest.high_water_mark(stored)
