@@ -111,3 +111,14 @@ def test_backfill_twice_gives_same_rows(spark, odd):
     twice = ed.backfill_network(once)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     assert once.filter(F.col("network").isNull()).count() == 0
+
+
+def test_history_merge_replaces_the_served_table(spark, small):
+    from pulseframe.plans import ed
+
+    store = fresh_store(spark)
+    readings = read_table(spark, small, "ed_readings")
+    rows = lambda df: sorted(map(tuple, df.select(*ed.HISTORY_COLUMNS).collect()), key=str)
+    first = rows(ed.write_history(store, readings))
+    assert first and rows(ed.write_history(store, readings)) == first == rows(store.read(ed.SERVED_HISTORY))
+    assert store.read(ed.SERVED_HISTORY).filter("synced_at is null").isEmpty()
