@@ -9,13 +9,8 @@ from pulseframe.llm.tables import saved
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:
-    """Per ``u`` the smallest of itself and its neighbours; written out so that the join back can split hot nodes."""
-    return saved(pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "component-minima")
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-    return tuple(row)
+    """Per ``u`` its number of neighbours and the smallest of itself and them; written out so that the join back can split hot nodes."""
+    return saved(pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count("*").alias("links")), "component-minima")
 
 
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -25,29 +20,22 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     (large star), then every node's smaller neighbours likewise (small
     star).  Both keep connectivity and never gather a node's neighbours in
     one place: only a minimum per node is aggregated.  The rounds end when
-    the links no longer change, which leaves one star per component.
+    every component is one star around its smallest node.
 
     Links with a null end and self-links are ignored; repeated links count
     once; an empty table gives an empty result.
     """
     edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .filter("u > v and a is not null and b is not null").distinct(), "component-links")
-    before = _fingerprint(edges)
     for _ in range(max_rounds):
-        if before[0] == 0:
-            break
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.join(_smallest(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        nodes = _smallest(both)
+        if nodes.filter("m < u and links > 1").isEmpty():  # all others have one link, which leads to a smallest node
+            return nodes.select(F.col("u").alias("node"), F.col("m").alias("component"))
+        large = both.join(nodes, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = saved(large.distinct(), "component-links")
         small = edges.join(_smallest(edges), "u")
         edges = saved(small.select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.*").filter("u > v").distinct(), "component-links")
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
-    else:
-        raise RuntimeError(f"components still change after {max_rounds} rounds")
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+    raise RuntimeError(f"components still change after {max_rounds} rounds")

@@ -164,7 +164,7 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
             (F.col("cosine") >= min_cosine) & (F.col("rank") <= search.neighbours << r))).drop("rank"), "links-lists")
         if r + 1 < search.min_rounds:
             continue
-        components = saved(connected_components(lists.filter(F.col("cosine") >= min_cosine)), "links-components")
+        components = connected_components(lists.filter(F.col("cosine") >= min_cosine))
         held = truth.join(components.select(F.col("node").alias("a"), F.col("component").alias("c")), "a").join(
             components.select(F.col("node").alias("b"), F.col("component").alias("d")), "b").filter("c = d").count()
         if held >= search.recall * due:
