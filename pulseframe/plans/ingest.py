@@ -55,13 +55,13 @@ def _error_text(exc: BaseException) -> str:
 
 
 def log_run(spark: SparkSession, store: TableStore, result: LoadResult, started: dt.datetime,
-            api_url: str = "", run_id: str | None = None) -> None:
+            api_url: str = "", run_id: str | None = None, segment: str = "seg") -> None:
     """Append one run row to the ingestion log."""
     run_id = run_id or uuid.uuid4().hex
     row = (int(uuid.UUID(run_id).int >> 66) if len(run_id) == 32 else abs(hash(run_id)) >> 2, run_id, started,
            utc_now(), result.dataset_name, result.records_fetched, result.records_inserted, result.status,
            result.error_message, api_url)
-    store.append(LOG, spark.createDataFrame([row], schemas.INGESTION_LOG).coalesce(1))
+    store.append(LOG, spark.createDataFrame([row], schemas.INGESTION_LOG).coalesce(1), segment)
 
 
 def with_raw_json(df: DataFrame) -> DataFrame:
@@ -183,22 +183,30 @@ def ingest_ed_pages(spark: SparkSession, pages: DataFrame, targets: DataFrame, s
 
     Pages already present in the raw table are skipped, so a rerun inserts
     nothing.  Pages that yield nothing go to the ``ed_page_errors`` table
-    with their network and reason; they do not stop the other pages.
+    with their network and reason, once each; they do not stop the other
+    pages.  Once the readings are in, a failure to list such pages is noted
+    in the log, but the run counts as a success.
     """
     started = utc_now()
     try:
         loaded = store.read(RAW_ED)
         fresh = pages if loaded is None else pages.join(loaded.select("page_id").distinct(), "page_id", "left_anti")
-        fetched = fresh.count()
+        fetched = pages.count()
         inserted_obs = Observation()
         rows = ed_raw_rows(extract.readings_from_pages(fresh, targets), started).observe(
             inserted_obs, F.count(F.lit(1)).alias("n"))
         path = store.append(RAW_ED, rows, segment)
         inserted = int(inserted_obs.get.get("n") or 0)
-        written = spark.read.parquet(path).select("page_id")
-        store.append(PAGE_ERRORS, extract.page_failures(fresh, written).withColumn("logged_at", F.lit(started)),
-                     segment)
         result = LoadResult(RAW_ED, "SUCCESS", fetched, inserted, None, path)
+        try:
+            failures = extract.page_failures(fresh, spark.read.parquet(path).select("page_id"))
+            listed = store.read(PAGE_ERRORS)
+            if listed is not None:
+                failures = failures.join(listed.select("page_id", "reason").distinct(), ["page_id", "reason"], "left_anti").select(
+                    *failures.columns)
+            store.append(PAGE_ERRORS, failures.withColumn("logged_at", F.lit(started)), segment)
+        except Exception as exc:
+            result.error_message = f"pages without readings not listed: {_error_text(exc)}"
     except Exception as exc:
         result = LoadResult(RAW_ED, "FAILED", 0, 0, _error_text(exc))
     log_run(spark, store, result, started, api_url)

@@ -14,6 +14,8 @@ from pulseframe.session import scratch_dir
 from pulseframe.sources.tables import read_table, read_with_row_key
 from pulseframe.store import TableStore
 
+NETWORK_COUNTS = "ed_readings_by_network"
+
 DEDUP_PLANS = {
     "WASTEWATER_SURVEILLANCE": (ingest.RAW_WASTEWATER, wastewater.KEY, wastewater.dedup_wastewater),
     "SCHOOL_CASES": (ingest.RAW_SCHOOL_CASES, schools.KEY, schools.dedup_school_cases),
@@ -41,16 +43,24 @@ def dedup_raw_tables(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def backfill_ed_network(store: TableStore) -> str:
-    """Rewrite the raw ED table with legacy home-network readings filled in; returns the new version."""
+    """Rewrite the raw ED table with legacy home-network readings filled in; returns the new version.
+
+    The readings per network and city are then written to their own table,
+    so that the outcome can be checked.
+    """
     segments = store.segments(ingest.RAW_ED)
-    return store.replace(ingest.RAW_ED, ed.backfill_network(store.read(ingest.RAW_ED, segments=segments)), segments)
+    path = store.replace(ingest.RAW_ED, ed.backfill_network(store.read(ingest.RAW_ED, segments=segments)), segments)
+    store.replace(NETWORK_COUNTS, ed.readings_by_network(store.read(ingest.RAW_ED)))
+    return path
 
 
 def run_dedup_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, scratch_dir(spark, "store"))
-    ingest.ingest_wastewater(spark, read_with_row_key(spark, root, "wastewater_feed"), store, api_url=root)
-    ingest.ingest_school_cases(spark, read_with_row_key(spark, root, "school_case_records"), store, api_url=root)
-    ingest.ingest_outbreaks(spark, read_with_row_key(spark, root, "outbreak_records"), store, api_url=root)
+    for load, table in ((ingest.ingest_wastewater, "wastewater_feed"), (ingest.ingest_school_cases, "school_case_records"),
+                        (ingest.ingest_outbreaks, "outbreak_records")):
+        result = load(spark, read_with_row_key(spark, root, table), store, api_url=root)
+        if result.status == "FAILED":
+            raise RuntimeError(f"{result.dataset_name} load failed: {result.error_message}")
     return dedup_raw_tables(spark, store)
 
 
@@ -60,8 +70,3 @@ def run_backfill_ed_network(spark: SparkSession, root: str) -> DataFrame:
     store.append(ingest.RAW_ED, readings)
     path = backfill_ed_network(store)
     return spark.read.parquet(path).select(*readings.columns)
-
-
-def run_readings_after_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Readings per network and city after the backfill, to check it."""
-    return ed.readings_by_network(run_backfill_ed_network(spark, root))

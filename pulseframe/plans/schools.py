@@ -57,20 +57,23 @@ def weekly_summary(base: DataFrame, with_mean: bool = True) -> DataFrame:
     return weekly.groupBy("week_start").agg(*aggs)
 
 
-def approx_weekly_summary(base: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Weekly summary with HyperLogLog++ distinct counts, for tables too large for exact ones.
+def approx_weekly_summary(base: DataFrame, size_bits: int = 14) -> DataFrame:
+    """Weekly summary with HyperLogLog distinct counts, for tables too large for exact ones.
 
-    Each estimate is a fixed-size sketch merged across partitions, so no
-    per-week value set is ever materialised.  ``rsd`` is the target
-    relative standard deviation; 0.01 keeps estimates well within 5 percent.
+    Each estimate comes from a sketch of at most 2 ** ``size_bits`` bytes
+    that is merged across partitions, so no per-week value set is ever
+    materialised.  At 14 the standard error is under 1 percent, and counts
+    of a few hundred are exact or nearly so.
     """
     weekly = base.filter(F.col("reported_date").isNotNull()).withColumn(
         "week_start", F.trunc("reported_date", "week"))
+
+    def distinct(column: str, name: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, size_bits)).cast("double").alias(name)
+
     return weekly.groupBy("week_start").agg(
-        F.approx_count_distinct("school_name", rsd).cast("double").alias("schools_affected"),
-        F.approx_count_distinct("school_board", rsd).cast("double").alias("boards_affected"),
-        F.approx_count_distinct("municipality", rsd).cast("double").alias("municipalities_affected"),
-        F.sum("confirmed_cases").alias("total_cases"))
+        distinct("school_name", "schools_affected"), distinct("school_board", "boards_affected"),
+        distinct("municipality", "municipalities_affected"), F.sum("confirmed_cases").alias("total_cases"))
 
 
 def infection_trends(base: DataFrame) -> DataFrame:

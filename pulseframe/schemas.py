@@ -33,6 +33,9 @@ WASTEWATER_FEED = _struct(
 # Text form of a weekly CSV drop: every field is read as a string and cast by the normaliser.
 WASTEWATER_DROP_TEXT = _struct(*[(f.name, S) for f in WASTEWATER_FEED.fields if f.name not in ("source_file", "landed_at")])
 
+# One landed CSV file per row, with its whole text.
+WASTEWATER_DROPS = _struct(("drop_id", L), ("source_file", S), ("landed_at", TS), ("content", S))
+
 ED_TARGETS = _struct(("network", S), ("method", S), ("search_key", S), ("hospital_name", S), ("city", S),
                      ("hospital_code", S))
 
@@ -58,6 +61,7 @@ LANDED = {
     "school_case_records": SCHOOL_CASE_RECORDS,
     "outbreak_records": OUTBREAK_RECORDS,
     "wastewater_feed": WASTEWATER_FEED,
+    "wastewater_drops": WASTEWATER_DROPS,
     "ed_targets": ED_TARGETS,
     "ed_readings": ED_READINGS,
     "ed_pages": ED_PAGES,

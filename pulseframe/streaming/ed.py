@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,12 @@ def start_wait_time_mart(readings: DataFrame, path: str, checkpoint: str, availa
     return writer.start()
 
 
-def history_batch_writer(store: TableStore, hours: int = 24):
+def history_batch_writer(store: TableStore, hours: int = 24, as_of: dt.datetime | None = None):
     """``foreachBatch`` function keeping a duplicate-free trailing window of readings.
 
     The table itself is the state: each batch is merged into it, the
     smallest id wins per (hospital_name, scraped_at), and rows older than
-    the newest reading seen minus ``hours`` are dropped from the table.
+    ``as_of`` (default: the newest reading seen) minus ``hours`` are dropped.
     Since the table never holds more than the window, state is bounded by
     event time, and the result does not depend on batch boundaries.
     """
@@ -49,10 +51,10 @@ def history_batch_writer(store: TableStore, hours: int = 24):
         incoming = batch.select("id", "hospital_name", "wait_hours", "wait_minutes", "wait_total_minutes",
                                 "scraped_at")
         both = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
-        newest = both.agg(F.max("scraped_at")).first()[0]
-        if newest is None:
+        end = as_of or both.agg(F.max("scraped_at")).first()[0]
+        if end is None:
             return
-        cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {hours} HOURS")
+        cutoff = F.lit(end).cast("timestamp") - F.expr(f"INTERVAL {hours} HOURS")
         kept = latest_per_key(both.filter(F.col("scraped_at") >= cutoff), ["hospital_name", "scraped_at"],
                               [F.col("id").asc()])
         store.replace(HISTORY, kept.withColumn("wait_severity", codes.wait_severity(F.col("wait_total_minutes"))))
@@ -61,11 +63,10 @@ def history_batch_writer(store: TableStore, hours: int = 24):
 
 
 def start_history(readings: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True,
-                  interval: str = "30 minutes", hours: int = 24):
-    """Start the trailing-history stream; the watermark drops readings already outside the window."""
-    source = readings.withWatermark("scraped_at", f"{hours} hours")
-    writer = source.writeStream.foreachBatch(history_batch_writer(store, hours)).option("checkpointLocation",
-                                                                                         checkpoint)
+                  interval: str = "30 minutes", hours: int = 24, as_of: dt.datetime | None = None):
+    """Start the trailing-history stream; the table it keeps holds no reading from before the window."""
+    writer = readings.writeStream.foreachBatch(history_batch_writer(store, hours, as_of)).option("checkpointLocation",
+                                                                                                  checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
