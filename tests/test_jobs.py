@@ -122,3 +122,15 @@ def test_history_merge_replaces_the_served_table(spark, small):
     first = rows(ed.write_history(store, readings))
     assert first and rows(ed.write_history(store, readings)) == first == rows(store.read(ed.SERVED_HISTORY))
     assert store.read(ed.SERVED_HISTORY).filter("synced_at is null").isEmpty()
+
+
+def test_page_load_rerun_counts_pages_and_lists_failures_once(spark, odd):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pages-rerun-"))
+    pages, targets = read_table(spark, odd, "ed_pages"), read_table(spark, odd, "ed_targets")
+    runs, listed = [], []
+    for _ in range(2):
+        runs.append(ingest.ingest_ed_pages(spark, pages, targets, store))
+        listed.append(store.read(ingest.PAGE_ERRORS).count())
+    assert [r.status for r in runs] == ["SUCCESS"] * 2 and [r.error_message for r in runs] == [None] * 2
+    assert runs[0].records_fetched == runs[1].records_fetched == pages.count()
+    assert runs[0].records_inserted > 0 == runs[1].records_inserted and listed[0] == listed[1] > 0
