@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by descent through a neighbour graph.
 
 The search keeps a list of near neighbours per distinct vector and improves
-it by comparing neighbours' neighbours with each other.  Lists that hold
-nothing but linked vectors are saturated and may grow in each round.  After
-the rounds, a sample of vectors is compared with all others, and the search
+it by comparing neighbours' neighbours with each other.  The lists are short
+and only steer the search: every comparison also passes on links that connect
+all vectors it found linked, whether or not they are in each other's lists.
+After the rounds, a sample of vectors is compared with all others, and the search
 goes on until the audit's links lie within the components found.  Links run
 only within components, so comparing their members in blocks then gives
 every vector's full number of links.
@@ -24,12 +25,12 @@ from pulseframe.llm.components import connected_components
 from pulseframe.llm.tables import read_table, saved
 
 BLOCK = 128
-PAIRS = "a bigint, b bigint, cosine double"
+PAIRS = "a bigint, b bigint, cosine double, spans boolean"
 
 
 @dataclass(frozen=True)
 class Search:
-    """``neighbours`` per list before it grows; ``audit`` vectors compared with all; rounds until ``recall``."""
+    """``neighbours`` per list; ``audit`` vectors compared with all; rounds until ``recall``."""
 
     neighbours: int = 8
     audit: int = 500
@@ -97,11 +98,32 @@ def _runs(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.R
                 yield rows.slice(start, end - start)
 
 
-def _compare(rows: DataFrame, best: int) -> DataFrame:
-    """Compare ``rows(key, node, v)`` of each key, in blocks, and keep the best few partners of each."""
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect each group of ``linked`` rows once, without listing all its pairs."""
+    left = np.flatnonzero(linked.any(axis=1))
+    a, b = [np.empty(0, "i8")], [np.empty(0, "i8")]
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            x = todo.pop()
+            near = linked[x, left]
+            if near.any():
+                a.append(left[near])
+                b.append(np.full(len(a[-1]), x))
+                todo.extend(a[-1])
+                left = left[~near]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _compare(rows: DataFrame, best: int, min_cosine: float) -> DataFrame:
+    """Compare ``rows(key, node, v)`` of each key, in blocks.
+
+    Gives the best few partners of each row, and with ``spans`` pairs that
+    connect all rows of the block with a cosine of at least ``min_cosine``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0))]
+        found = [(np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0), np.empty(0, bool))]
         size = 0
         for block in _runs(batches, BLOCK):
             nodes, units = block.column(1).to_numpy(), _units(block.column(2))
@@ -111,12 +133,16 @@ def _compare(rows: DataFrame, best: int) -> DataFrame:
             if k > 0:
                 b = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
                 a = np.repeat(np.arange(len(nodes)), k)
-                found.append((nodes[a], nodes[b.ravel()], cosine[a, b.ravel()]))
-                size += len(a)
+                found.append((nodes[a], nodes[b.ravel()], cosine[a, b.ravel()], np.zeros(len(a), bool)))
+                a, b = _spanning(cosine >= min_cosine)
+                found.append((nodes[a], nodes[b], cosine[a, b], np.ones(len(a), bool)))
+                size += len(nodes) * k + len(a)
             if size > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "cosine"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                                 ["a", "b", "cosine", "spans"])
                 found, size = found[:1], 0
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "cosine"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                         ["a", "b", "cosine", "spans"])
 
     return rows.select("key", "node", "v").mapInArrow(run, PAIRS).filter("a != b")
 
@@ -150,21 +176,22 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
     for r in range(search.max_rounds):
         # Vectors in the order of their sides lie near others by chance; ranges split even one crowded place.
         side = vectors.select(F.xxhash64("kind").alias("key"), F.get("sides", F.lit(r)).alias("side"), "node", "v")
-        found = _compare(side.repartitionByRange("key", "side", "node").sortWithinPartitions("key", "side", "node"), search.neighbours)
+        found = _compare(side.repartitionByRange("key", "side", "node").sortWithinPartitions("key", "side", "node"), search.neighbours,
+                         min_cosine)
         if lists is not None:
-            both = lists.select("a", "b").unionByName(lists.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+            near = lists.filter("near")
+            both = near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
             around = both.join(vectors.select(F.col("node").alias("b"), "v"), "b").select(
                 F.col("a").alias("key"), F.col("b").alias("node"), "v")
             own = vectors.select(F.col("node").alias("key"), "node", "v")
-            found = found.unionByName(lists).unionByName(
-                _compare(around.unionByName(own).repartition("key").sortWithinPartitions("key"), 2))
+            found = found.unionByName(lists.drop("near")).unionByName(
+                _compare(around.unionByName(own).repartition("key").sortWithinPartitions("key"), 2, min_cosine))
         order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-        ranked = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", F.row_number().over(order))
-        lists = saved(ranked.filter((F.col("rank") <= search.neighbours) | (
-            (F.col("cosine") >= min_cosine) & (F.col("rank") <= search.neighbours << r))).drop("rank"), "links-lists")
+        ranked = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("spans").alias("spans"))
+        lists = saved(ranked.withColumn("near", F.row_number().over(order) <= search.neighbours).filter("near or spans"), "links-lists")
         if r + 1 < search.min_rounds:
             continue
-        components = connected_components(lists.filter(F.col("cosine") >= min_cosine))
+        components = connected_components(lists.filter("spans"))
         held = truth.join(components.select(F.col("node").alias("a"), F.col("component").alias("c")), "a").join(
             components.select(F.col("node").alias("b"), F.col("component").alias("d")), "b").filter("c = d").count()
         if held >= search.recall * due:

@@ -211,6 +211,19 @@ def test_embedding_links(spark):
     assert embedding_links.link_embeddings(table.limit(0), 0.98).count() == 0
 
 
+def test_embedding_groups_that_only_touch(spark):
+    """Tight groups whose members all link across, though each has many closer partners in its own group."""
+    rng = np.random.default_rng(6)
+    made = []
+    for _ in range(12):
+        a, b = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        for centre in (a, 0.986 * a + (1 - 0.986 ** 2) ** 0.5 * b):
+            made += [centre + 0.0002 * rng.standard_normal(64) for _ in range(60)]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>, label int")
+    found = embedding_links.link_embeddings(table, 0.98).collect()
+    assert all(r.n_links == 119 and r.component_id == r.vec_id // 120 * 120 for r in found)
+
+
 @pytest.mark.parametrize("runs", [200, 1])
 def test_repeats(docs, empty, texts, monkeypatch, runs):
     monkeypatch.setattr(repeats, "SHARD_RUNS", runs)  # 1 deals every anchor over several shards
