@@ -5,7 +5,8 @@ it by comparing neighbours' neighbours with each other.  The lists are short
 and only steer the search: every comparison also passes on links that connect
 all vectors it found linked, whether or not they are in each other's lists.
 After the rounds, a sample of vectors is compared with all others, and the search
-goes on until the audit's links lie within the components found.  Links run
+goes on until nearly all links of the average vector lie within the
+components found, also among vectors with few links.  Links run
 only within components, so comparing their members in blocks then gives
 every vector's full number of links.
 """
@@ -24,19 +25,26 @@ from pyspark.sql import functions as F
 from pulseframe.llm.components import connected_components
 from pulseframe.llm.tables import read_table, saved
 
-BLOCK = 128
+BLOCK = 256
 PAIRS = "a bigint, b bigint, cosine double, spans boolean"
 
 
 @dataclass(frozen=True)
 class Search:
-    """``neighbours`` per list; ``audit`` vectors compared with all; rounds until ``recall``."""
+    """``neighbours`` per list; sort ``orders`` per round; rounds until ``recall``, measured on ``audit`` vectors.
+
+    The target holds for vectors with few links (up to ``neighbours``) and
+    with many alike.  If the audit holds under ``proof`` vectors with few
+    links, it cannot show that the search is complete, and all rounds run.
+    """
 
     neighbours: int = 8
-    audit: int = 500
+    orders: int = 3
+    audit: int = 8000
+    proof: int = 100
     recall: float = 0.995
     min_rounds: int = 3
-    max_rounds: int = 10
+    max_rounds: int = 8
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -147,35 +155,52 @@ def _compare(rows: DataFrame, best: int, min_cosine: float) -> DataFrame:
     return rows.select("key", "node", "v").mapInArrow(run, PAIRS).filter("a != b")
 
 
-def _audit(vectors: DataFrame, min_cosine: float, size: int) -> DataFrame:
-    """All links of ``size`` vectors that a hash chooses, found by comparing them with every vector."""
+def _audit(vectors: DataFrame, components: DataFrame, min_cosine: float, search: Search) -> dict[bool, tuple[int, float]]:
+    """Number and mean recall of audited vectors with few links (True) and with many (False).
+
+    A hash chooses the vectors, which are compared with every other.  A
+    vector's recall is the share of its links that lie in its component, so
+    large groups do not outweigh small ones.
+    """
+    placed = vectors.join(components, "node", "left").select("node", "v", "kind", F.coalesce("component", "node").alias("component"))
     by_kind: dict[str, list] = {}
-    for row in vectors.orderBy(F.xxhash64("node"), "node").limit(size).select("kind", "node", "v").collect():
-        by_kind.setdefault(row["kind"], []).append((row["node"], bytes(row["v"])))
-    asked = {k: (np.array([n for n, _ in x]), _units(pa.array([v for _, v in x], pa.binary()))) for k, x in by_kind.items()}
+    for row in placed.orderBy(F.xxhash64("node"), "node").limit(search.audit).collect():
+        by_kind.setdefault(row["kind"], []).append((row["node"], row["component"], bytes(row["v"])))
+    asked = {k: (*np.array([x[:2] for x in rows]).T, _units(pa.array([x[2] for x in rows], pa.binary()))) for k, rows in by_kind.items()}
     shared = vectors.sparkSession.sparkContext.broadcast(asked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds = np.array(batch.column(2).to_pylist(), object)
-            for kind in set(kinds.tolist()) & set(shared.value):
-                nodes, units = shared.value[kind]
-                rows = batch.take(pa.array(np.flatnonzero(kinds == kind)))
-                own = rows.column(0).to_numpy()
-                a, b = np.nonzero(units @ _units(rows.column(1)).T >= min_cosine)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(own[b])], ["a", "b"])
-
-    return saved(vectors.select("node", "v", "kind").mapInArrow(run, "a bigint, b bigint").filter("a != b"), "links-audit")
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                kinds = np.array(batch.column(2).to_pylist(), object)
+                for kind in set(kinds.tolist()) & set(shared.value):
+                    nodes, groups, units = shared.value[kind]
+                    rows = batch.take(pa.array(np.flatnonzero(kinds == kind)))
+                    linked = units @ _units(rows.column(1)).T >= min_cosine
+                    linked &= nodes[:, None] != rows.column(0).to_numpy()
+                    held = linked & (groups[:, None] == rows.column(3).to_numpy())
+                    some = np.flatnonzero(linked.any(axis=1))
+                    yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (nodes, linked.sum(axis=1), held.sum(axis=1))],
+                                                     ["node", "links", "held"])
+
+    found = placed.mapInArrow(run, "node bigint, links bigint, held bigint").groupBy("node").agg(
+        F.sum("links").alias("links"), F.sum("held").alias("held"))
+    return {r["few"]: (r["vectors"], r["recall"]) for r in found.groupBy((F.col("links") <= search.neighbours).alias("few")).agg(
+        F.count("*").alias("vectors"), F.avg(F.col("held") / F.col("links")).alias("recall")).collect()}
 
 
 def find_components(vectors: DataFrame, min_cosine: float, search: Search = Search()) -> DataFrame:
-    """``(node, component)`` for the linked rows of ``vectors(node, kind, v, sides)``."""
-    truth = _audit(vectors, min_cosine, search.audit)
-    due = truth.count()
+    """``(node, component)`` for the linked rows of ``vectors(node, kind, v, sides)``.
+
+    Fails if the audit still misses its target after the last round.
+    """
+    proof = search.proof if vectors.count() > search.audit else 0  # an audit of all vectors needs no more proof
     lists = None
     for r in range(search.max_rounds):
         # Vectors in the order of their sides lie near others by chance; ranges split even one crowded place.
-        side = vectors.select(F.xxhash64("kind").alias("key"), F.get("sides", F.lit(r)).alias("side"), "node", "v")
+        side = vectors.select("kind", "node", "v", F.posexplode(F.slice("sides", r * search.orders + 1, search.orders)).alias(
+            "order", "side")).select(F.xxhash64("kind", "order").alias("key"), "side", "node", "v")
         found = _compare(side.repartitionByRange("key", "side", "node").sortWithinPartitions("key", "side", "node"), search.neighbours,
                          min_cosine)
         if lists is not None:
@@ -191,12 +216,13 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
         lists = saved(ranked.withColumn("near", F.row_number().over(order) <= search.neighbours).filter("near or spans"), "links-lists")
         if r + 1 < search.min_rounds:
             continue
-        components = connected_components(lists.filter("spans"))
-        held = truth.join(components.select(F.col("node").alias("a"), F.col("component").alias("c")), "a").join(
-            components.select(F.col("node").alias("b"), F.col("component").alias("d")), "b").filter("c = d").count()
-        if held >= search.recall * due:
-            break
-    return components
+        components = saved(connected_components(lists.filter("spans")), "links-components")
+        audit = _audit(vectors, components, min_cosine, search)
+        met = all(recall >= search.recall for _, recall in audit.values())
+        if met and (r + 1 == search.max_rounds or audit.get(True, (0, 1.0))[0] >= proof):
+            return components
+    raise RuntimeError(f"links are still missing after {search.max_rounds} rounds; vectors audited and their recall, "
+                       f"by whether they have few links: {audit}")
 
 
 def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -236,7 +262,7 @@ def link_embeddings(table: DataFrame, min_cosine: float, search: Search = Search
     of different length.  Repeated rows link with each other.  component_id
     is the smallest vec_id reachable over links.
     """
-    rows = load_vectors(table, search.max_rounds)
+    rows = load_vectors(table, search.max_rounds * search.orders)
     usable = rows.filter("kind is not null")
     distinct = saved(usable.groupBy("kind", "v").agg(F.min("node").alias("node"), F.min("vec_id").alias("first_id"), F.count("*").alias(
         "copies"), F.any_value("sides").alias("sides")), "links-distinct")

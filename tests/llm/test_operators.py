@@ -224,6 +224,23 @@ def test_embedding_groups_that_only_touch(spark):
     assert all(r.n_links == 119 and r.component_id == r.vec_id // 120 * 120 for r in found)
 
 
+def test_embedding_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.981 * a + (1 - 0.981 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    group = rng.standard_normal(64) + 0.01 * rng.standard_normal((1000, 64))
+    made = enumerate(np.concatenate([a, b, group]).tolist())
+    table = spark.createDataFrame([(i, v, 0) for i, v in made], "vec_id bigint, embedding array<double>, label int")
+    vectors = embedding_links.load_vectors(table, 24).filter("kind is not null")
+    ids = {r.node: r.vec_id for r in vectors.select("node", "vec_id").collect()}
+    found = {ids[r.node]: r.component for r in embedding_links.find_components(vectors, 0.98).collect()}
+    assert sum(i in found and found[i] == found.get(i + 4000) for i in range(4000)) >= 0.995 * 4000
+    with pytest.raises(RuntimeError, match="still missing"):
+        embedding_links.find_components(vectors, 0.98, embedding_links.Search(orders=1, min_rounds=1, max_rounds=1))
+
+
 @pytest.mark.parametrize("runs", [200, 1])
 def test_repeats(docs, empty, texts, monkeypatch, runs):
     monkeypatch.setattr(repeats, "SHARD_RUNS", runs)  # 1 deals every anchor over several shards
