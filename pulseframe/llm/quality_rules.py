@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.llm.simhash import fingerprint
 from pulseframe.llm.tables import read_table, saved
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -27,13 +28,15 @@ class LineLimits:
     A line goes if more than ``min_documents`` different documents of its
     host hold it and they are more than ``max_share`` of the host's
     documents.  A document is rejected if under ``min_left`` of its words
-    stay.  Exact copies count as one document, so copying a page does not
-    turn its text into boilerplate.
+    stay.  Copies whose SimHash fingerprints lie within ``near_bits`` of one
+    of them count as one different document, so copying a page, with or
+    without light edits, does not turn its text into boilerplate.
     """
 
     min_documents: int = 20
     max_share: float = 0.001
     min_left: float = 0.2
+    near_bits: int = 10
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -76,16 +79,17 @@ def measure(text: str) -> tuple[list[int], dict[int, int]]:
 
 def _measured(docs: DataFrame) -> DataFrame:
     """One row per document: its counts and its lines as hashes; written out, so row numbers stay fixed."""
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()), ("content", pa.int64()),
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()), ("content", pa.int64()), ("fingerprint", pa.int64()),
                         *((m, pa.int64()) for m in MEASURES), ("lines", pa.list_(pa.int64())),
                         ("line_words", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [measure(t.as_py()) for t in batch.column(4)]
+            prints = np.fromiter((fingerprint(t.as_py(), 3) for t in batch.column(4)), "u8", batch.num_rows)
             counts = np.array([c for c, _ in found], "i8").reshape(-1, len(MEASURES))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], *(pa.array(counts[:, k]) for k in range(len(MEASURES))),
+                [*batch.columns[:4], pa.array(prints.view("i8")), *(pa.array(counts[:, k]) for k in range(len(MEASURES))),
                  pa.array([list(x) for _, x in found], pa.list_(pa.int64())),
                  pa.array([list(x.values()) for _, x in found], pa.list_(pa.int64()))], schema=schema)
 
@@ -94,16 +98,46 @@ def _measured(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
                        F.xxhash64(text).alias("content"), text.alias("text"))
     kinds = ", ".join(f"{m} bigint" for m in MEASURES)
-    return saved(rows.mapInArrow(run, f"row bigint, doc_id bigint, host string, content bigint, {kinds}, "
+    return saved(rows.mapInArrow(run, f"row bigint, doc_id bigint, host string, content bigint, fingerprint bigint, {kinds}, "
                                       "lines array<bigint>, line_words array<bigint>"), "quality-measures")
 
 
+def _different(held: DataFrame, limits: LineLimits) -> DataFrame:
+    """Of the ``prints`` per row of ``held(host, line, prints)``, those far from each other; one more than the limit is enough.
+
+    The most central one comes first each time, so that a group of copies
+    goes with few of its members.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for prints in batch.column(2).to_pylist():
+                left, apart = np.unique(np.array(prints, "i8")).view("u8"), []
+                while len(left) and len(apart) <= limits.min_documents:
+                    ones = np.unpackbits(left.view("u1").reshape(-1, 8), axis=1).sum(axis=0, dtype="i8")
+                    centre = np.packbits(2 * ones > len(left)).view("u8")[0]
+                    first = left[np.bitwise_count(left ^ centre).argmin()]
+                    apart.append(int(first.view("i8")))
+                    left = left[np.bitwise_count(left ^ first) > limits.near_bits]
+                chosen.append(apart)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(chosen, pa.list_(pa.int64()))], ["host", "line", "prints"])
+
+    return held.select("host", "line", "prints").mapInArrow(run, "host string, line bigint, prints array<bigint>")
+
+
 def _frequent_lines(rows: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
     hosts = rows.groupBy("host").agg((F.count("*") * F.lit(limits.max_share)).alias("most"))
     # Copies fall together in the first, evenly spread step; the second only sums counts.
     spread = lines.select("host", "line", "content").distinct().groupBy("host", "line").count()
-    return spread.filter(F.col("count") > limits.min_documents).join(hosts, "host").filter("count > most").select(
-        "host", "line")
+    common = saved(spread.filter(F.col("count") > limits.min_documents).join(hosts, "host").filter("count > most").select(
+        "host", "line", F.ceil(F.col("count") / 4096).alias("parts")), "quality-common")
+    # The documents of a very common line are compared in parts first, then what each part has left.
+    held = lines.join(common, ["host", "line"]).select(
+        "host", "line", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"), "fingerprint").distinct()
+    parts = _different(held.groupBy("host", "line", "part").agg(F.collect_list("fingerprint").alias("prints")), limits)
+    whole = _different(parts.groupBy("host", "line").agg(F.flatten(F.collect_list("prints")).alias("prints")), limits)
+    return whole.filter(F.size("prints") > limits.min_documents).select("host", "line")
 
 
 def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
@@ -116,14 +150,14 @@ def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     repeated rows are each judged, alike.
     """
     rows = _measured(docs)
-    lines = rows.select("row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", "content", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    lines = rows.select("row", "host", "content", "fingerprint", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "row", "host", "content", "fingerprint", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     frequent = saved(_frequent_lines(rows, lines, limits), "quality-lines")
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
-    return rows.drop("lines", "line_words").join(removed, "row", "left").withColumn(
+    return rows.drop("lines", "line_words", "fingerprint").join(removed, "row", "left").withColumn(
         "removed_words", F.coalesce("removed_words", F.lit(0))).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (left >= limits.min_left * F.col("n_words"))).drop("row")
 

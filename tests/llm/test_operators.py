@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulseframe.llm import (embedding_links, mixing, packing, pii, quality_model, quality_rules, repeats, sharding, simhash,
                             tagger, warc)
 from pulseframe.llm.components import connected_components
@@ -125,6 +126,20 @@ def test_quality_rules(spark, docs, empty):
     assert quality_rules.repeated_words(b"a b c d a b c".split()) == 6 and quality_rules.repeated_words(b"a a a a".split()) == 4
 
 
+def test_one_of_many_edited_copies_survives(spark):
+    rng = random.Random(7)
+    page = [words(rng, 30).split() for _ in range(9)]
+    rows = []
+    for i in range(30):  # made-up copies with one word replaced
+        lines = [list(x) for x in page]
+        lines[i % 9][rng.randrange(30)] = words(rng, 1) + "xyz"[i % 3]
+        rows.append((i, "\n".join(map(" ".join, lines)), "en", "h", 0, "", ""))
+    site = spark.createDataFrame(rows, SCHEMA)
+    cleaned = corpus_pipeline.apply_quality_rules(spark, site, "")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()}
+    assert 0 in left and all(text == rows[i][1] for i, text in left.items())
+
+
 def test_quality_model_on_held_out_rows(spark, docs, empty):
     rng = random.Random(9)
     rows = [(i, words(rng, 60) if i % 2 else words(rng, 60).upper(), "en", "h", 0, "", "") for i in range(240)]
