@@ -14,13 +14,13 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.llm.tables import read_table, saved
 
 BUCKETS = 4096
-SAMPLE = 4000
+SAMPLE = 1000
 SHARPNESS = 8.0
 ROUNDS = 15
 TOLERANCE = 1e-4
@@ -36,10 +36,14 @@ def _words(text: str = "text") -> Column:
 def fit_domains(labelled: DataFrame, domains: list[str]) -> list[list[float]]:
     """Log probability of every word bucket per domain, from ``labelled(text, domain)``.
 
-    At most SAMPLE rows serve, chosen by a hash of their text.  Rows with
-    other domains are ignored; a domain without rows gets even weights.
+    At most SAMPLE different texts of each domain serve, chosen by a hash.
+    Rows with other domains are ignored; a domain without rows gets even
+    weights.
     """
-    rows = labelled.filter(F.col("domain").isin(domains)).orderBy(F.xxhash64("text"), "domain").limit(SAMPLE)
+    keyed = labelled.filter(F.col("domain").isin(domains)).select("domain", "text", F.xxhash64("text").alias("key"))
+    order = Window.partitionBy("domain").orderBy("key")
+    chosen = keyed.select("domain", "key").distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE)
+    rows = keyed.join(F.broadcast(chosen.drop("rank")), ["domain", "key"]).dropDuplicates(["domain", "key"])
     counts = rows.select("domain", F.explode(_words()).alias("bucket")).groupBy("domain", "bucket").count().collect()
     table = {d: [0.5] * BUCKETS for d in domains}
     for r in counts:

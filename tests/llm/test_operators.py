@@ -195,6 +195,16 @@ def test_mixing_meets_targets(spark, docs, empty):
     assert mixing.mix(empty, labelled.limit(0), {"a": 1, "b": 1}).count() == 0
 
 
+def test_repeated_texts_leave_room_for_all_domains(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SAMPLE", 3)
+    rows = [(f"{d} text {k}", d) for d in "ab" for k in range(5)]
+    copies = [(text, d) for text, d in rows for _ in range(10)]
+    weights = mixing.fit_domains(spark.createDataFrame(copies, "text string, domain string"), ["a", "b", "c"])
+    assert [len(set(w)) > 1 for w in weights] == [True, True, False]
+    again = mixing.fit_domains(spark.createDataFrame(rows, "text string, domain string"), ["a", "b", "c"])
+    assert weights == again
+
+
 def test_warc_round_trip(spark):
     page = "<p>é</p>" * 30
     rows = [(1, "http://a.example/x y", page), (2, "http://b.example/", page), (3, None, None), (4, "u", ""), (5, "u\r\nv", "short"),
