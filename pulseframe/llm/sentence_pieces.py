@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,16 @@ from pyspark.sql import functions as F
 from pulseframe.llm.tables import read_table
 
 SPACE = "▁"  # stands for a blank in the vocabulary
-CACHED_PARTS = 1_000_000
+GUARD = "\x01"
+NO_PIECE = float("inf")
+SHORT_PART = 40  # characters
+CACHED_PARTS = 1_500_000
 LONG_PART = 200  # characters; longer parts hardly come back and are not remembered
+_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+def _pack(number: int) -> bytes:
+    return number.to_bytes(4, "little")
 
 
 def _replace_each(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -53,6 +63,7 @@ class PieceCodec:
         if len(self.bytes) != 256 or lib.decode(lib.encode(probe)) != probe or any(map(lib.is_unused, ids)):
             raise ValueError(f"{path}: not a model of merges with byte fallback that keeps texts unchanged")
         self.ids = {lib.id_to_piece(i): i for i in ids if i not in special}
+        self.packed = {piece: _pack(i) for piece, i in self.ids.items()}
         self.ranks = {piece: -lib.get_score(i) for piece, i in self.ids.items()}  # the best score is the lowest rank
         self.start, self.end = lib.bos_id(), lib.eos_id()
         self.surfaces = [b"" if lib.is_control(i) else " ⁇ ".encode() if lib.is_unknown(i)
@@ -62,15 +73,36 @@ class PieceCodec:
         self.blank = np.array([lib.id_to_piece(i).startswith(SPACE) for i in ids])
         self.control = np.array([lib.is_control(i) for i in ids])
         self.known: dict[str, bytes] = {}
-        longer = [p for p in self.ids if len(p) > 1]
-        lone = "".join(c for c in "\n\t\r" if not any(c in p for p in longer))
-        spans_words = any(SPACE in p.lstrip(SPACE) for p in longer)
-        apart = re.escape(lone)
-        self.parts = re.compile(".+" if spans_words else f"[{apart}]+|{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+"
-                                if lone else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL).findall
+        inside = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        if any(GUARD in pair for pair in inside):
+            raise ValueError(f"{path}: pieces hold control characters")
+        self.whole = any(b == SPACE != a for a, b in inside)  # pieces span words, so texts cannot be cut
+        self.signs = "".join(c for c in punctuation if not any(b == c and a.isalpha() for a, b in inside))
 
     def merge(self, part: str) -> bytes:
-        """Ids of ``part``, little-endian 32 bits each, by its agenda of adjacent pairs."""
+        """Ids of ``part``, little-endian 32 bits each, by the agenda of its adjacent pairs."""
+        symbols = self._merge_short(part) if len(part) <= SHORT_PART else self._merge_long(part)
+        ids = [*map(self.packed.get, symbols)]
+        if None in ids:  # characters that the vocabulary lacks become their bytes
+            ids = [self.packed.get(s) or b"".join(_pack(self.bytes[b]) for b in s.encode("utf-8")) for s in symbols]
+        return b"".join(ids)
+
+    def _merge_short(self, part: str) -> list[str]:
+        """The agenda of a few pairs is a list in text order, of which the lowest rank goes first."""
+        symbols, rank = list(part), self.ranks.get
+        agenda = [rank(a + b, NO_PIECE) for a, b in zip(part, part[1:])]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(symbols[i] + symbols[i + 1], NO_PIECE)
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + symbols[i], NO_PIECE)
+        return symbols
+
+    def _merge_long(self, part: str) -> list[str]:
+        """The agenda of many pairs is a heap; those that have merged with others since are skipped."""
         symbols, ranks = list(part), self.ranks
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -80,7 +112,7 @@ class PieceCodec:
             _, i, pair = heappop(agenda)
             j = after[i]
             if j >= n or not symbols[i] or symbols[i] + symbols[j] != pair:
-                continue  # one of the two has merged with another since
+                continue
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
             if k < n:
@@ -90,30 +122,53 @@ class PieceCodec:
             h = before[i]
             if h >= 0 and (new := symbols[h] + pair) in ranks:
                 heappush(agenda, (ranks[new], h, new))
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            found = self.ids.get(symbol)
-            ids.extend([self.bytes[b] for b in symbol.encode("utf-8")] if found is None else [found])
-        return np.array(ids, "<u4").tobytes()
+        return [*filter(None, symbols)]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Merge new parts, and compare them with the sentencepiece library in one call."""
+        known = self.known
+        for part in parts:
+            stem = part.rstrip(self.signs)
+            if len(stem) < len(part) and stem[-1:].isalpha():  # no piece joins a letter and the sign after it
+                tail = part[len(stem):]
+                for piece in (stem, tail):
+                    if piece not in known:
+                        known[piece] = self.merge(piece)
+                known[part] = known[stem] + known[tail]
+            else:
+                known[part] = self.merge(part)
+        # The library adds a blank before a text; behind the guard, a part is encoded as within a text.
+        theirs = np.fromiter(chain.from_iterable(self.library.encode([GUARD + part for part in parts], num_threads=1)), "<u4").tobytes()
+        lead = self.merge(SPACE) + self.merge(GUARD)
+        if theirs != b"".join(lead + known[part] for part in parts):
+            raise ValueError(f"ids differ from the sentencepiece library's in a batch of parts from {parts[0][:80]!r} on")
+
+    def _parts(self, text: str) -> list[str]:
+        """``text`` cut before every blank that follows another character."""
+        if not text:
+            return []
+        spaced = SPACE + text.replace(" ", " " + SPACE)
+        if self.whole:
+            return [spaced.replace(" ", "")]
+        if f"{SPACE} {SPACE}" in spaced:
+            return _WORDS.findall(spaced.replace(" ", ""))
+        return spaced.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text between the begin and the end id, little-endian 32 bits each."""
         if len(self.known) > CACHED_PARTS:
             self.known = {}
-        known, out = self.known, []
-        first, last = (np.array([i], "<u4").tobytes() for i in (self.start, self.end))
-        for text in texts:
-            parts = self.parts(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
-            found = [*map(known.get, parts)]
-            if None in found:
-                for k, ids in enumerate(found):
-                    if ids is None:
-                        part = parts[k]
-                        found[k] = ids = known.get(part) or self.merge(part)
-                        if len(part) <= LONG_PART:
-                            known[part] = ids
-            out.append(b"".join([first, *found, last]))
-        return out
+        known = self.known
+        cut = [self._parts(text) for text in texts]
+        new = set(chain.from_iterable(cut)).difference(known)
+        if new:
+            self._learn(list(new))
+        found = [[*map(known.__getitem__, parts)] for parts in cut]
+        for part in new:
+            if len(part) > LONG_PART:
+                del known[part]
+        first, last = _pack(self.start), _pack(self.end)
+        return [b"".join([first, *ids, last]) for ids in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: without the blank that encoding adds; bytes that are no UTF-8 become U+FFFD each."""
@@ -123,13 +178,6 @@ class PieceCodec:
         text = "".join(b"".join(map(self.surfaces.__getitem__, row.tolist())).decode("utf-8", "replace-each-byte") for row in rows)
         return text[1:] if len(inner) and self.blank[inner[0]] else text
 
-    def check(self, texts: list[str], encoded: list[bytes], decoded: list[str]) -> None:
-        """Compare with the sentencepiece library; a difference raises a ValueError."""
-        theirs = self.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-        for text, ids, back, own in zip(texts, theirs, self.library.decode(theirs, num_threads=1), zip(encoded, decoded)):
-            if (np.array(ids, "<u4").tobytes(), back) != own:
-                raise ValueError(f"ids differ from the sentencepiece library's for a text that begins {text[:80]!r}")
-
 
 _codecs: dict[str, PieceCodec] = {}
 
@@ -139,7 +187,9 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     Whole texts are encoded.  Null and empty texts give the begin and the end
     id alone; repeated rows are encoded each; a null doc_id stays null.
-    Every batch is checked against the sentencepiece library.
+    Every different part of the texts is checked against the sentencepiece
+    library when a task first meets it, a batch at a time, and every text
+    against what its ids decode to; a difference raises a ValueError.
     """
     names = ["doc_id", "ids", "n_tokens", "decoded"]
 
@@ -153,7 +203,9 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
                 texts = batch.column(1).to_pylist()
                 encoded = codec.encode(texts)
                 decoded = [codec.decode(np.frombuffer(ids, "<u4")) for ids in encoded]
-                codec.check(texts, encoded, decoded)
+                for text, back in zip(texts, decoded):
+                    if back != text.replace(SPACE, " "):
+                        raise ValueError(f"ids do not give back a text that begins {text[:80]!r}")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(encoded, pa.binary()), pa.array([len(x) // 4 for x in encoded], pa.int64()),
                      pa.array(decoded, pa.string())], names)

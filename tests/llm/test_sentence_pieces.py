@@ -34,11 +34,9 @@ def test_codec_equals_library(path):
 
 def test_difference_raises(path):
     codec = sentence_pieces.PieceCodec(path)
-    codec.known["▁word"] = codec.merge("▁other")  # a deliberately wrong entry
-    texts = ["a word"]
-    encoded = codec.encode(texts)
+    codec.ranks = {piece: -rank for piece, rank in codec.ranks.items()}  # deliberately wrong: the worst score first
     with pytest.raises(ValueError, match="differ"):
-        codec.check(texts, encoded, ["a word"])
+        codec.encode(["oferoresin enerteen thouedat blendsh"])
 
 
 def test_documents_keep_their_text(spark, path):
