@@ -128,14 +128,6 @@ def filter_province(df: DataFrame, province: str | None = "Ontario") -> DataFram
     return df if province is None else df.filter(F.col("province") == F.lit(province))
 
 
-def stamp_home_readings(readings: DataFrame, scraped_at) -> DataFrame:
-    """Home-network readings parsed from one run: one whole-second scrape time for the batch, home region."""
-    return readings.withColumns({
-        "scraped_at": F.date_trunc("second", F.lit(scraped_at).cast("timestamp")),
-        "region": F.lit(codes.HOME_REGION),
-    })
-
-
 def conform_readings(readings: DataFrame) -> DataFrame:
     """Multi-network readings with defaults filled.
 
@@ -151,11 +143,3 @@ def conform_readings(readings: DataFrame) -> DataFrame:
         "region": F.coalesce(F.col("region"), F.lit("")),
         "source_updated": F.coalesce(F.col("source_updated"), F.lit("")),
     })
-
-
-def union_networks(*readings: DataFrame) -> DataFrame:
-    """Concatenate per-network readings by column name; a network missing a column gets NULLs."""
-    out = readings[0]
-    for part in readings[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out

@@ -50,7 +50,7 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _error_text(exc: BaseException) -> str:
+def error_text(exc: BaseException) -> str:
     return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
 
@@ -128,7 +128,7 @@ def ingest_wastewater(spark: SparkSession, feed: DataFrame, store: TableStore, p
         fetched, inserted, path = _append_observed(store, RAW_WASTEWATER, feed, build)
         result = LoadResult(RAW_WASTEWATER, "SUCCESS", fetched, inserted, None, path)
     except Exception as exc:
-        result = LoadResult(RAW_WASTEWATER, "FAILED", 0, 0, _error_text(exc))
+        result = LoadResult(RAW_WASTEWATER, "FAILED", 0, 0, error_text(exc))
     log_run(spark, store, result, started, api_url)
     return result
 
@@ -154,7 +154,7 @@ def _load_once(spark: SparkSession, store: TableStore, name: str, records: DataF
             fetched, inserted, path = _append_observed(store, name, records, build)
             result = LoadResult(name, "SUCCESS", fetched, inserted, None, path)
     except Exception as exc:
-        result = LoadResult(name, "FAILED", 0, 0, _error_text(exc))
+        result = LoadResult(name, "FAILED", 0, 0, error_text(exc))
     log_run(spark, store, result, started, api_url)
     return result
 
@@ -206,9 +206,9 @@ def ingest_ed_pages(spark: SparkSession, pages: DataFrame, targets: DataFrame, s
                     *failures.columns)
             store.append(PAGE_ERRORS, failures.withColumn("logged_at", F.lit(started)), segment)
         except Exception as exc:
-            result.error_message = f"pages without readings not listed: {_error_text(exc)}"
+            result.error_message = f"pages without readings not listed: {error_text(exc)}"
     except Exception as exc:
-        result = LoadResult(RAW_ED, "FAILED", 0, 0, _error_text(exc))
+        result = LoadResult(RAW_ED, "FAILED", 0, 0, error_text(exc))
     log_run(spark, store, result, started, api_url)
     return result
 

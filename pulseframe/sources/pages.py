@@ -1,23 +1,42 @@
-"""Captured wait-time pages landed as HTML files."""
+"""Captured wait-time pages landed as HTML files.
+
+Files lie under ``network=<name>/scraped_at=<time>/<file>.html``, names and
+times percent-encoded.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LAYOUT = "network=*/scraped_at=*/*.html"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per landed page file laid out as ``network=<name>/scraped_at=<time>/<file>.html``.
 
-    Files are read whole as binary and decoded as UTF-8; ``page_id`` is a
-    stable hash of the file path.  The result has the captured-page columns
-    the extractors take (page_id, network, url, scraped_at, html).
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.html")
-             .option("recursiveFileLookup", "false").load(path))
+def _folder_value(name: str) -> Column:
+    raw = F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+
+
+def _pages(files: DataFrame) -> DataFrame:
+    """Files as captured pages; bytes that are no UTF-8 become U+FFFD, so that a damaged file stops nothing."""
     return files.select(
-        F.xxhash64("path").alias("page_id"),
-        F.col("network").cast("string").alias("network"),
-        F.col("path").alias("url"),
-        F.col("scraped_at").cast("timestamp").alias("scraped_at"),
-        F.decode("content", "utf-8").alias("html"))
+        F.xxhash64("path").alias("page_id"), _folder_value("network").alias("network"), F.col("path").alias("url"),
+        _folder_value("scraped_at").try_cast("timestamp").alias("scraped_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
+
+
+def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per page file under ``folder``, in the columns that the extractors take.
+
+    ``page_id`` is a hash of the file's path, which is also its ``url``.
+    """
+    return _pages(spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{_LAYOUT}"))
+
+
+def stream_landed_pages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The page files under ``folder`` as a stream, oldest first, each file once per checkpoint."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _pages(reader.load(f"{folder.rstrip('/')}/{_LAYOUT}"))

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from pulseframe.operators.normalize import conform_readings, normalize_wastewater, stamp_home_readings
+from pulseframe.operators.normalize import conform_readings, normalize_wastewater
 from pulseframe.sources.pages import read_landed_pages
 from pulseframe.sources.tables import read_table, read_wastewater_drops
 
@@ -48,17 +48,6 @@ def test_reading_defaults(spark):
     row = conform_readings(df).first()
     assert (row.hospital_code, row.network, row.city, row.region, row.source_updated) == (
         "kel_mere_site", "Unknown", "", "", "")
-    stamped = stamp_home_readings(df, dt.datetime(2025, 12, 17, 0, 3, 32, 999)).first()
-    assert stamped.scraped_at == dt.datetime(2025, 12, 17, 0, 3, 32) and stamped.region == "Lakeview"
-
-
-def test_union_networks_fills_missing_columns(spark):
-    from pulseframe.operators.normalize import union_networks
-
-    a = spark.createDataFrame([("A", 10)], "hospital_name string, wait_total_minutes bigint")
-    b = spark.createDataFrame([("B", 20, "Net")], "hospital_name string, wait_total_minutes bigint, network string")
-    rows = sorted(tuple(r) for r in union_networks(a, b).select("hospital_name", "network").collect())
-    assert rows == [("A", None), ("B", "Net")]
 
 
 def test_spread_keeps_rows_and_columns(spark, small):
