@@ -7,7 +7,7 @@ positions so "first" and "order" are kept without any driver-side loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.sources.tables import read_table
@@ -73,31 +73,38 @@ def flatten_fields(responses: DataFrame) -> DataFrame:
                                 F.col("f.id").alias("field_id"), F.col("f.type").alias("field_type"))
 
 
-def _datastore_pages(responses: DataFrame) -> DataFrame:
-    """Data-store pages with paging fields and whether each is taken and whether it failed."""
-    rows = _parsed(responses, "datastore_search", DATASTORE).select(
-        "response_id", "fetched_at", _param("request", "resource_id").alias("resource_id"),
-        _param("request", "limit").try_cast("bigint").alias("limit"),
-        _param("request", "offset").try_cast("bigint").alias("offset"),
-        (~F.col("_ok") | ~F.coalesce(F.col("_b.success"), F.lit(False))).alias("failed"),
-        F.col("_b.error.message").alias("error_message"),
-        F.col("_b.result.total").alias("total"), F.col("_b.result.records").alias("records"))
-    ends = (F.coalesce(F.size("records"), F.lit(0)) <= 0) | (
-        F.try_add(F.col("offset"), F.col("limit")) >= F.col("total"))
-    # Pages run in offset order up to and including the first that ends the listing.
-    by_offset = Window.partitionBy("resource_id").orderBy("offset", "response_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ended_before = F.coalesce(F.max(ends.cast("int")).over(by_offset), F.lit(0)) == 1
-    return rows.withColumn("taken", ~ended_before)
+def _data_pages(responses: DataFrame) -> DataFrame:
+    """Landed data-store pages, unparsed, with their place in the listing of their resource."""
+    return responses.filter(F.col("endpoint") == "datastore_search").select(
+        "response_id", "fetched_at", "endpoint", "request", "body", _param("request", "resource_id").alias("resource_id"),
+        F.struct(_param("request", "offset").try_cast("bigint").alias("offset"), "response_id").alias("place"))
+
+
+def _listings(pages: DataFrame) -> DataFrame:
+    """Per resource the ``last`` page taken, its ``failure`` if a taken page failed, else NULL.
+
+    Pages run by offset up to and including the first that is empty or
+    reaches the total.  Only sizes are compared, and a minimum per resource
+    is combined before any shuffle, so a resource may have any number of pages.
+    """
+    rows = _parsed(pages, "datastore_search", DATASTORE).select(
+        "resource_id", "place", (~F.col("_ok") | ~F.coalesce(F.col("_b.success"), F.lit(False))).alias("failed"),
+        F.coalesce("_b.error.message", F.lit("response is not valid JSON")).alias("error"),
+        ((F.coalesce(F.size("_b.result.records"), F.lit(0)) <= 0) | (F.try_add(
+            F.col("place.offset"), _param("request", "limit").try_cast("bigint")) >= F.col("_b.result.total"))).alias("ends"))
+    # A failure refuses the whole resource, so nothing after it matters either.
+    found = rows.groupBy("resource_id").agg(F.min(F.when(F.col("ends") | F.col("failed"), F.struct("place", "failed", "error"))).alias("end"))
+    return found.select("resource_id", F.col("end.place").alias("last"), F.when(F.col("end.failed"), F.col("end.error")).alias("failure"))
 
 
 def resource_records(responses: DataFrame) -> DataFrame:
     """Records as in ``flatten_datastore``, with their page's fetch time and their place in it."""
-    pages = _datastore_pages(responses).filter("taken")
-    failed = pages.filter("failed").select("resource_id").distinct()
-    good = pages.join(failed, "resource_id", "left_anti")
-    return good.select("resource_id", "response_id", "fetched_at", "offset",
-                       F.posexplode(F.coalesce("records", F.array())).alias("index", "record"))
+    pages = _data_pages(responses)
+    good = _listings(pages).filter("failure is null").select(F.col("resource_id").alias("_resource"), "last")
+    taken = pages.join(good, F.col("resource_id") == F.col("_resource")).filter("last is null or place <= last")
+    return _parsed(taken, "datastore_search", DATASTORE).select(
+        "resource_id", "response_id", "fetched_at", F.col("place.offset").alias("offset"),
+        F.posexplode(F.coalesce("_b.result.records", F.array())).alias("index", "record"))
 
 
 def flatten_datastore(responses: DataFrame) -> DataFrame:
@@ -111,11 +118,8 @@ def flatten_datastore(responses: DataFrame) -> DataFrame:
 
 
 def failed_resources(responses: DataFrame) -> DataFrame:
-    """Resources whose taken pages include a failure, with the first error message."""
-    pages = _datastore_pages(responses).filter(F.col("taken") & F.col("failed"))
-    return pages.groupBy("resource_id").agg(
-        F.min_by(F.coalesce(F.col("error_message"), F.lit("response is not valid JSON")), F.col("offset"))
-        .alias("error_message"))
+    """Resources whose taken pages include a failure, with its error message."""
+    return _listings(_data_pages(responses)).filter("failure is not null").select("resource_id", F.col("failure").alias("error_message"))
 
 
 def dataset_resource(responses: DataFrame, dataset: str) -> str:

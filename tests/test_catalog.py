@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from pulseframe.sources import catalog
 
 SCHEMA = "response_id bigint, endpoint string, request string, fetched_at timestamp, body string"
@@ -31,6 +33,16 @@ def test_paging_end_rules_and_failed_resources(spark):
     assert failed == {"c": "Access denied", "d": "response is not valid JSON"}
 
 
+def test_one_long_listing_spreads_over_all_tasks(spark):
+    # Made-up pages of one resource; the last is short of nothing and one stray page follows.
+    rows = [page(k, "long", 2, 2 * k, 4000, [{"x": str(2 * k)}, {"x": str(2 * k + 1)}]) for k in range(2001)]
+    rows += [page(5000, "refused", 2, 0, 9, [{"x": "1"}]), (5001, "datastore_search", "resource_id=refused&limit=2&offset=2", T, json.dumps(
+        {"success": False, "result": {"total": 9, "records": [{"x": "2"}]}})), page(5002, "refused", 2, 4, 9, [{"x": "3"}])]
+    got = catalog.flatten_datastore(spark.createDataFrame(rows, SCHEMA).repartition(8)).withColumn("task", F.spark_partition_id())
+    assert sorted((r.resource_id, r.position, r.record["x"]) for r in got.collect()) == [("long", k, str(k)) for k in range(4000)]
+    assert got.select("task").distinct().count() == 8
+
+
 def test_resolve_resources_prefers_first_csv_then_json(spark):
     def show(rid, resources, success=True):
         return (rid, "package_show", f"id={rid}", T,
