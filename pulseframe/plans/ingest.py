@@ -76,23 +76,32 @@ def _lineage_id(df: DataFrame) -> Column:
 
 
 def _append_observed(store: TableStore, name: str, source: DataFrame,
-                     build: Callable[[DataFrame], DataFrame], segment: str = "seg") -> tuple[int, int, str]:
-    fetched, inserted = Observation(), Observation()
-    counted = source.observe(fetched, F.count(F.lit(1)).alias("n"))
-    out = build(counted).observe(inserted, F.count(F.lit(1)).alias("n"))
-    path = store.append(name, out, segment)
-    return int(fetched.get.get("n") or 0), int(inserted.get.get("n") or 0), path
+                     build: Callable[[DataFrame], DataFrame], segment: str = "seg",
+                     watch: dict[str, Column] | None = None) -> tuple[int, int, str]:
+    fetched = Observation()
+    path = store.append(name, build(source.observe(fetched, F.count(F.lit(1)).alias("n"))), segment, watch)
+    return int(fetched.get.get("n") or 0), store.rows_written(path), path
 
 
 def high_water_mark(raw: DataFrame | None) -> tuple[int, int] | None:
     """Greatest (epi_year, epi_week) over stored rows of every province; None when there are none."""
     if raw is None:
         return None
-    top = (raw.filter(F.col("epi_year").isNotNull() & F.col("epi_week").isNotNull())
-           .agg(F.max(F.struct("epi_year", "epi_week")).alias("m")).first()["m"])
+    top = raw.agg(F.max(epi_week()).alias("m")).first()["m"]
     return None if top is None else (top["epi_year"], top["epi_week"])
 
 
+def epi_week() -> Column:
+    """(epi_year, epi_week) where both are known."""
+    return F.when(F.col("epi_year").isNotNull() & F.col("epi_week").isNotNull(), F.struct("epi_year", "epi_week"))
+
+
+def stored_mark(store: TableStore, table: str = RAW_WASTEWATER) -> tuple[int, int] | None:
+    """The high-water mark that the table's loads have noted; rows loaded without a note are searched."""
+    noted = store.marks(table).get("week")
+    return tuple(noted) if noted else high_water_mark(store.read(table))
+
+
 def after_mark(mark: tuple[int, int] | None, year: str = "epiyear", week: str = "epiweek") -> Column:
     """Rows strictly after the mark; NULL years or weeks never pass one."""
     if mark is None:
@@ -114,19 +123,19 @@ def ingest_wastewater(spark: SparkSession, feed: DataFrame, store: TableStore, p
                       as_of: dt.datetime | None = None, api_url: str = "") -> LoadResult:
     """Append feed rows after the stored high-water mark to the raw wastewater table.
 
-    The mark is read once (a one-row aggregate) and applied as literals, so
+    The mark comes from the table's notes and is applied as literals, so
     a rerun on the same drops appends nothing.  Late rows and revisions of
     weeks already past the mark are not loaded.
     """
     started = utc_now()
     try:
-        mark = high_water_mark(store.read(RAW_WASTEWATER))
+        mark = stored_mark(store)
 
         def build(df: DataFrame) -> DataFrame:
             return wastewater_raw_rows(filter_province(df, province).filter(after_mark(mark)), as_of)
 
-        fetched, inserted, path = _append_observed(store, RAW_WASTEWATER, feed, build)
-        result = LoadResult(RAW_WASTEWATER, "SUCCESS", fetched, inserted, None, path)
+        fetched, inserted, path = _append_observed(store, RAW_WASTEWATER, feed, build, watch={"week": epi_week()})
+        result = LoadResult(RAW_WASTEWATER, "SUCCESS", fetched, inserted, None if fetched else "nothing fetched", path)
     except Exception as exc:
         result = LoadResult(RAW_WASTEWATER, "FAILED", 0, 0, error_text(exc))
     log_run(spark, store, result, started, api_url)
@@ -152,7 +161,7 @@ def _load_once(spark: SparkSession, store: TableStore, name: str, records: DataF
             result = LoadResult(name, "SKIPPED", 0, 0, "target already has rows")
         else:
             fetched, inserted, path = _append_observed(store, name, records, build)
-            result = LoadResult(name, "SUCCESS", fetched, inserted, None, path)
+            result = LoadResult(name, "SUCCESS", fetched, inserted, None if fetched else "nothing fetched", path)
     except Exception as exc:
         result = LoadResult(name, "FAILED", 0, 0, error_text(exc))
     log_run(spark, store, result, started, api_url)
@@ -192,12 +201,9 @@ def ingest_ed_pages(spark: SparkSession, pages: DataFrame, targets: DataFrame, s
         loaded = store.read(RAW_ED)
         fresh = pages if loaded is None else pages.join(loaded.select("page_id").distinct(), "page_id", "left_anti")
         fetched = pages.count()
-        inserted_obs = Observation()
-        rows = ed_raw_rows(extract.readings_from_pages(fresh, targets), started).observe(
-            inserted_obs, F.count(F.lit(1)).alias("n"))
-        path = store.append(RAW_ED, rows, segment)
-        inserted = int(inserted_obs.get.get("n") or 0)
-        result = LoadResult(RAW_ED, "SUCCESS", fetched, inserted, None, path)
+        path = store.append(RAW_ED, ed_raw_rows(extract.readings_from_pages(fresh, targets), started), segment)
+        inserted = store.rows_written(path)
+        result = LoadResult(RAW_ED, "SUCCESS", fetched, inserted, None if fetched else "nothing fetched", path)
         try:
             failures = extract.page_failures(fresh, spark.read.parquet(path).select("page_id"))
             listed = store.read(PAGE_ERRORS)

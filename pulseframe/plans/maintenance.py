@@ -6,7 +6,9 @@ committed; the previous version stays readable until then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.plans import ed, ingest, outbreaks, schools, wastewater
@@ -23,22 +25,38 @@ DEDUP_PLANS = {
 }
 
 
-def dedup_raw_tables(spark: SparkSession, store: TableStore) -> DataFrame:
+def _bucket(key: list[str], buckets: int) -> Column:
+    return F.format_string("%d-%05d", F.lit(buckets), F.pmod(F.xxhash64(*key), F.lit(buckets)))
+
+
+def dedup_table(store: TableStore, name: str, key: list[str], dedup: Callable[[DataFrame], DataFrame], buckets: int) -> None:
+    """Keep the newest row per key, rewriting only the buckets of keys that got rows since the last time.
+
+    Loads append plain segments; this job moves their rows into the buckets.
+    The first run, and one with another number of buckets, rewrites all.
+    """
+    kept = {path: part for path, part in store.parts(name).items() if part.startswith(f"{buckets}-")}
+    fresh = [path for path in store.segments(name) if path not in kept]
+    if not fresh:
+        return
+    bucket = _bucket(key, buckets)
+    touched = {r[0] for r in store.read(name, segments=fresh).select(bucket).distinct().collect()}
+    old = [path for path, part in kept.items() if part in touched]
+    store.replace_parts(name, dedup(store.read(name, segments=fresh + old)), bucket, touched, fresh)
+
+
+def dedup_raw_tables(spark: SparkSession, store: TableStore, buckets: int = 16) -> DataFrame:
     """Keep the newest row per natural key in each raw table; report rows before and after.
 
     A failed write stops the job; that table and the ones after it keep
-    their current version.  Rows loaded meanwhile stay in the table.
+    their current version.  Rows loaded meanwhile stay in the table.  Choose
+    ``buckets`` so that one holds a few hundred MB.
     """
     rows = []
-    for dataset, (name, _key, dedup) in DEDUP_PLANS.items():
-        segments = store.segments(name)
-        current = store.read(name, segments=segments)
-        if current is None:
-            rows.append((dataset, 0, 0))
-            continue
-        before = current.count()
-        path = store.replace(name, dedup(current), segments)
-        rows.append((dataset, before, spark.read.parquet(path).count()))
+    for dataset, (name, key, dedup) in DEDUP_PLANS.items():
+        before = store.count(name)
+        dedup_table(store, name, key, dedup, buckets)
+        rows.append((dataset, before, store.count(name)))
     return spark.createDataFrame(rows, "dataset string, rows_before bigint, rows_after bigint")
 
 

@@ -70,11 +70,12 @@ def publish_snapshots(spark: SparkSession, root: str, store: TableStore, synced_
         columns, _order = FEEDS[name]
         extra = [c for c in rows.columns if c not in columns and name == "ed_history"]
         snapshot = rows.select(*columns, *extra).withColumn("synced_at", F.lit(synced_at).cast("timestamp"))
-        if keep_if_empty and rows.isEmpty() and store.exists(name):
-            report.append((name, "kept", None, store.read(name).count()))
-            continue
-        path = store.replace(name, snapshot.coalesce(1))
-        report.append((name, "replaced", path, spark.read.parquet(path).count()))
+        served_before = store.exists(name)
+        path = store.replace(name, snapshot.coalesce(1), keep_if_empty=keep_if_empty and served_before)
+        if keep_if_empty and served_before and not store.rows_written(path):
+            report.append((name, "kept", None, store.count(name)))
+        else:
+            report.append((name, "replaced", path, store.rows_written(path)))
     return spark.createDataFrame(report, "serving_table string, action string, version string, rows bigint")
 
 
