@@ -14,7 +14,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.tables import read_table, saved
@@ -33,17 +33,19 @@ def _words(text: str = "text") -> Column:
                        lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
-def fit_domains(labelled: DataFrame, domains: list[str]) -> list[list[float]]:
-    """Log probability of every word bucket per domain, from ``labelled(text, domain)``.
+def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> list[list[float]]:
+    """Log probability of every word bucket per domain, from the texts of ``labelled(doc_id, domain)``.
 
-    At most SAMPLE different texts of each domain serve, chosen by a hash.
-    Rows with other domains are ignored; a domain without rows gets even
-    weights.
+    At most SAMPLE different texts of each domain serve, chosen by a hash:
+    first without their texts, which only a last scan fetches.  Rows with
+    other domains are ignored; a domain without rows gets even weights.
     """
-    keyed = labelled.filter(F.col("domain").isin(domains)).select("domain", "text", F.xxhash64("text").alias("key"))
-    order = Window.partitionBy("domain").orderBy("key")
-    chosen = keyed.select("domain", "key").distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE)
-    rows = keyed.join(F.broadcast(chosen.drop("rank")), ["domain", "key"]).dropDuplicates(["domain", "key"])
+    own, key = F.col("doc_id").cast("bigint"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    keyed = saved(docs.select(own.alias("doc_id"), key.alias("key")).join(labelled.filter(F.col("domain").isin(domains)).select(
+        own.alias("doc_id"), "domain"), "doc_id").groupBy("domain", "key").agg(F.min("doc_id").alias("id")), "mixing-labelled")
+    chosen = reduce(DataFrame.unionByName, (keyed.filter(F.col("domain") == d).orderBy("key").limit(SAMPLE) for d in domains))
+    chosen = saved(chosen.coalesce(1), "mixing-chosen")
+    rows = docs.select(own.alias("id"), key.alias("key"), "text").join(F.broadcast(chosen), ["id", "key"]).dropDuplicates(["domain", "key"])
     counts = rows.select("domain", F.explode(_words()).alias("bucket")).groupBy("domain", "bucket").count().collect()
     table = {d: [0.5] * BUCKETS for d in domains}
     for r in counts:
@@ -51,24 +53,24 @@ def fit_domains(labelled: DataFrame, domains: list[str]) -> list[list[float]]:
     return [[math.log(x / sum(row)) for x in row] for row in (table[d] for d in domains)]
 
 
-def memberships(docs: DataFrame, domains: list[str], weights: list[list[float]]) -> DataFrame:
-    """``doc_id``, ``source``, ``words`` and ``p``, the document's probability of each domain.
+def memberships(docs: DataFrame, domains: list[str], weights: list[list[float]], *kept: Column) -> DataFrame:
+    """``doc_id``, the columns ``kept``, ``words`` and ``p``, the document's probability of each domain.
 
     The evidence is averaged over the words, so that a text that mixes
     domains belongs to each in part.  Texts without words belong to all
     domains alike.
     """
     table = F.from_json(F.lit(json.dumps([[round(x, 5) for x in row] for row in weights])), "array<array<double>>")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), _words().alias("_w"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct(*kept).alias("_kept"), _words().alias("_w"))
 
     def evidence(row: Column) -> Column:
         return F.aggregate("_w", F.lit(0.0), lambda total, w: total + F.get(row, w))
 
     sums = [evidence(F.get(table, F.lit(k))) for k in range(len(domains))]
-    scaled = rows.select("doc_id", "source", F.size("_w").cast("bigint").alias("words"), F.array(*sums).alias("_s"))
+    scaled = rows.select("doc_id", "_kept", F.size("_w").cast("bigint").alias("words"), F.array(*sums).alias("_s"))
     mean = scaled.withColumn("_s", F.transform("_s", lambda x: SHARPNESS * x / F.greatest(F.col("words"), F.lit(1))))
     odds = mean.withColumn("_s", F.transform("_s", lambda x: F.exp(x - F.array_max("_s"))))
-    return odds.select("doc_id", "source", "words", F.transform(
+    return odds.select("doc_id", "_kept.*", "words", F.transform(
         "_s", lambda x: x / F.aggregate("_s", F.lit(0.0), lambda a, b: a + b)).alias("p"))
 
 
@@ -102,37 +104,49 @@ def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0, growt
     return rate
 
 
+def _mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float, growth: float | None, *kept: Column) -> DataFrame:
+    domains = list(targets)
+    shares = [targets[d] / sum(targets.values()) for d in domains]
+    members = saved(memberships(docs, domains, fit_domains(docs, labelled, domains), *kept), "mixing-members")
+    if growth is None:
+        sizes = members.agg(*(F.sum(F.col("words") * F.get("p", F.lit(k))) for k in range(len(domains)))).first()
+        growth = max([1.0] + [(x or 0.0) / s / sum(y or 0.0 for y in sizes) for x, s in zip(sizes, shares) if s and x])
+    drawn = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
+    return members.withColumn("rate", fit_rates(members, shares, least, growth)).withColumn(
+        "copies", F.floor(F.col("rate") + drawn).cast("int"))
+
+
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
         growth: float | None = 1.0) -> DataFrame:
     """Membership and rate per row of ``docs(doc_id, text, source)``; ``targets`` maps domains to their share of words.
 
+    ``labelled(doc_id, domain)`` names the documents to learn from.
     Columns: doc_id, source, words, p (in the order of ``targets``), rate,
     and copies, the whole number that a hash of the id draws around the
     rate.  ``growth`` None chooses the smallest total at which no domain
     shrinks.  Null and empty texts have no words and do not count towards
     any total.  Repeated rows are rated each; those of one text alike.
     """
-    domains = list(targets)
-    shares = [targets[d] / sum(targets.values()) for d in domains]
-    members = saved(memberships(docs, domains, fit_domains(labelled, domains)), "mixing-members")
-    if growth is None:
-        sizes = members.agg(*(F.sum(F.col("words") * F.get("p", F.lit(k))) for k in range(len(domains)))).first()
-        growth = max([1.0] + [(x or 0.0) / s / sum(y or 0.0 for y in sizes) for x, s in zip(sizes, shares) if s and x])
-    drawn = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
-    return members.withColumn("rate", fit_rates(members, shares, least, growth)).withColumn(
-        "copies", F.floor(F.col("rate") + drawn).cast("int"))
+    return _mixed(docs, labelled, targets, least, growth, F.col("source").cast("string"))
+
 
+def repeat_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
+                     growth: float | None = 1.0) -> DataFrame:
+    """Each row of ``docs`` as often as ``mix`` says, with all its columns.
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as often as ``mixed(doc_id, copies)`` says; rows with one doc_id get the same number."""
-    copies = mixed.groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    drawn = docs.join(copies, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_mixed_id")))
-    return drawn.select(docs["*"], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    The rows are written once, next to their memberships, and repeated where
+    they lie.  An empty table stays empty.
+    """
+    mixed = _mixed(docs, labelled, targets, least, growth, F.struct(*docs.columns).alias("row"))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled table: texts that reviewers have seen, with their language as domain."""
-    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    """The labelled table: documents that reviewers have seen, with their language as domain.
+
+    Documents without an id or a language label nothing; repeated labels count once.
+    """
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pulseframe.llm import tagger
-from pulseframe.llm.tables import read_table
+from pulseframe.llm.tables import read_table, unused
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 96, 48
@@ -148,8 +148,8 @@ def _added(text: str, model_spans: list[Span], base: list[Span]) -> list[Span]:
     return out
 
 
-def find_spans(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``_base`` and ``_spans`` to ``docs``: pattern matches, and these with the model's, as text in order."""
+def find_spans(docs: DataFrame, model: dict[str, np.ndarray], names: Sequence[str] = ("_base", "_spans")) -> DataFrame:
+    """Add two columns to ``docs``: pattern matches, and these with the model's, as text in order."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
     at = docs.columns.index("text")
 
@@ -168,13 +168,12 @@ def find_spans(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                     for i, (starts, _), end in zip(busy, cut, ends):
                         own = read_tags(texts[i], starts, tags[end - len(starts):end])
                         spans[i] = sorted(base[i] + _added(texts[i], own, base[i]))
-                name = lambda found: ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in found)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([name(x) for x in base], pa.string()),
-                                                  pa.array([name(x) for x in spans], pa.string())],
-                                                 [*batch.schema.names, "_base", "_spans"])
+                say = lambda found: ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in found)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([say(x) for x in base], pa.string()),
+                                                  pa.array([say(x) for x in spans], pa.string())],
+                                                 [*batch.schema.names, *names])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("_base", StringType()),
-                                            StructField("_spans", StringType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, *(StructField(n, StringType()) for n in names)]))
 
 
 def detect(docs: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataFrame:
@@ -192,14 +191,17 @@ def detect(docs: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataF
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by its kind in brackets; all columns stay, ``n_chars`` follows the text."""
-    found = find_spans(docs, fit(docs))
+    """``docs`` with every span replaced by its kind in brackets; all columns stay, ``n_chars`` follows the text.
+
+    Null and empty texts stay as they are; repeated rows are masked alike.
+    """
+    found = find_spans(docs, fit(docs), unused(docs, "base", "spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = batch.column(at).to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
+            for i, spans in enumerate(batch.columns[-1].to_pylist()):
                 if spans:
                     parts, last = [], 0
                     for a, b, kind in sorted((int(a), int(b), k) for k, a, b in (s.split(":") for s in spans.split(","))):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.simhash import fingerprint
-from pulseframe.llm.tables import read_table, saved
+from pulseframe.llm.tables import read_table, saved, unused
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -30,7 +30,9 @@ class LineLimits:
     documents.  A document is rejected if under ``min_left`` of its words
     stay.  Copies whose SimHash fingerprints lie within ``near_bits`` of one
     of them count as one different document, so copying a page, with or
-    without light edits, does not turn its text into boilerplate.
+    without light edits, does not turn its text into boilerplate.  The
+    document with the smallest id keeps its lines in any case, so that no
+    text disappears from the corpus.
     """
 
     min_documents: int = 20
@@ -150,10 +152,11 @@ def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     repeated rows are each judged, alike.
     """
     rows = _measured(docs)
-    lines = rows.select("row", "host", "content", "fingerprint", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", "content", "fingerprint", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    lines = rows.select("row", "doc_id", "host", "content", "fingerprint", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "row", "doc_id", "host", "content", "fingerprint", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     frequent = saved(_frequent_lines(rows, lines, limits), "quality-lines")
-    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
+    first = saved(lines.join(frequent, ["host", "line"], "left_semi").groupBy("host", "line").agg(F.min("doc_id").alias("first")), "quality-first")
+    removed = lines.join(first, ["host", "line"]).filter(~F.col("doc_id").eqNullSafe(F.col("first"))).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
@@ -163,7 +166,10 @@ def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """The documents that are kept, without their boilerplate lines; all columns stay, ``n_chars`` follows the text."""
+    """The documents that are kept, without their boilerplate lines; all columns stay, ``n_chars`` follows the text.
+
+    Null, empty and short texts are not kept; repeated rows all are, if one is.
+    """
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,12 +184,13 @@ def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
+    own, content, host, gone = unused(docs, "own_id", "content", "host", "gone")
     verdicts = saved(judge(docs, limits).filter("kept").select(
-        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("host").alias("_host"),
-        F.col("removed_lines").alias("_gone")).dropDuplicates(["_id", "_content", "_host"]), "quality-verdicts")
+        F.col("doc_id").alias(own), F.col("content").alias(content), F.col("host").alias(host),
+        F.col("removed_lines").alias(gone)).dropDuplicates([own, content, host]), "quality-verdicts")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kept = docs.join(verdicts, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content"))
-                     & (F.coalesce(F.col("source").cast("string"), F.lit("")) == F.col("_host"))).select(docs["*"], "_gone")
+    kept = docs.join(verdicts, F.col("doc_id").cast("bigint").eqNullSafe(F.col(own)) & (F.xxhash64(text) == F.col(content))
+                     & (F.coalesce(F.col("source").cast("string"), F.lit("")) == F.col(host))).select(docs["*"], gone)
     out = kept.mapInArrow(strip, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

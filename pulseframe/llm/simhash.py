@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
-from pulseframe.llm.tables import read_table, saved
+from pulseframe.llm.tables import read_table, rows_at, saved, unused, with_place
 
 SEED = 42
 SHORT_RUN = 48
@@ -47,16 +47,17 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` per row; null and blank texts get 0."""
+def fingerprints(docs: DataFrame, shingle_words: int, *extra: str) -> DataFrame:
+    """``doc_id`` and signed 64-bit ``fingerprint`` per row, and the columns ``extra``; null and blank texts get 0."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), "u8", batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view("i8"))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view("i8")), *batch.columns[2:]], ["doc_id", "fingerprint", *extra])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint")
+    kinds = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in extra)
+    return rows.mapInArrow(run, f"doc_id bigint, fingerprint bigint{kinds}")
 
 
 def _variants(bits: list[int], max_bits: int) -> list[tuple[int, int]]:
@@ -211,8 +212,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int, bucket_limit: int = 409
     return links.unionByName(more.select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per row of ``docs(doc_id, text)``.
+def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, *extra: str) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and the columns ``extra`` per row of ``docs(doc_id, text)``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; component_id is the smallest doc_id reachable over links.  Null
@@ -220,7 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     Repeated rows each keep a row.  A row with a null doc_id takes part in
     linking and gets the smallest non-null doc_id, or null if there is none.
     """
-    prints = saved(fingerprints(docs, shingle_words), "simhash-fingerprints")
+    prints = saved(fingerprints(docs, shingle_words, *extra), "simhash-fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     groups = connected_components(close_fingerprints(distinct, max_bits))
     # Components are named by fingerprint first, then by the smallest document in them.
@@ -230,23 +231,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     lookup = saved(member.select("fingerprint", "component").join(named, "component").select("fingerprint", "component_id"),
                    "simhash-groups")
     return prints.join(lookup, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *extra)
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its group; all columns stay.
 
-    Rows that repeat both doc_id and text are reduced to one.
+    Rows that repeat both doc_id and text are reduced to one.  Null texts
+    count as empty; a null doc_id only stays in a group without any other.
+    Texts are read where they lie and never shuffled.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = saved(groups.groupBy(F.col("doc_id").alias("_first")).count(), "simhash-first")
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_first"))
-    kept = docs.join(first.select("_first"), same, "left_semi")
-    repeated = first.filter("count > 1").select("_first")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    file, row = unused(docs, "file", "row")
+    placed = with_place(docs, file, row)
+    slim = placed.select("doc_id", "text", F.col(file).alias("file"), F.col(row).alias("row"), F.xxhash64(F.coalesce(
+        F.col("text").cast("string"), F.lit(""))).alias("content"))
+    groups = near_duplicates(slim, shingle_words, max_bits, "file", "row", "content")
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "content").agg(
+        F.min(F.struct("file", "row")).alias("at")).select("at.*")
+    return rows_at(placed, first, file, row)
 
 
 def report_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

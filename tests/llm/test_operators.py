@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulseframe.llm import (embedding_links, mixing, packing, pii, quality_model, quality_rules, repeats, sharding, simhash,
-                            tagger, warc)
+                            tables, tagger, warc)
 from pulseframe.llm.components import connected_components
 from pulseframe.store import TableStore
 
@@ -185,11 +185,11 @@ def test_mixing_meets_targets(spark, docs, empty):
     word = {"a": "alpha beta gamma delta".split(), "b": "eins zwei drei vier".split()}
     rows = [(i, " ".join(rng.choice(word["a" if i % 4 else "b"]) for _ in range(50)), "a" if i % 4 else "b", "h", 0, "", "") for i in range(200)]
     made = spark.createDataFrame(rows, SCHEMA)
-    labelled = made.limit(60).select("text", F.col("lang").alias("domain"))
+    labelled = made.limit(60).select("doc_id", F.col("lang").alias("domain"))
     mixed = mixing.mix(made, labelled, {"a": 0.5, "b": 0.5}).collect()
     total = sum(r.words * r.rate for r in mixed)
     assert sum(r.words * r.rate * r.p[1] for r in mixed) / total == pytest.approx(0.5, abs=1e-3)
-    whole = mixing.repeat_documents(made, mixing.mix(made, labelled, {"a": 0.5, "b": 0.5}, least=1.0, growth=None))
+    whole = mixing.repeat_documents(made, labelled, {"a": 0.5, "b": 0.5}, least=1.0, growth=None)
     assert whole.columns == made.columns and whole.select("doc_id").distinct().count() == 200
     assert mixing.mix(docs, labelled, {"a": 1, "b": 1}).count() == docs.count()
     assert mixing.mix(empty, labelled.limit(0), {"a": 1, "b": 1}).count() == 0
@@ -197,12 +197,54 @@ def test_mixing_meets_targets(spark, docs, empty):
 
 def test_repeated_texts_leave_room_for_all_domains(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SAMPLE", 3)
-    rows = [(f"{d} text {k}", d) for d in "ab" for k in range(5)]
-    copies = [(text, d) for text, d in rows for _ in range(10)]
-    weights = mixing.fit_domains(spark.createDataFrame(copies, "text string, domain string"), ["a", "b", "c"])
-    assert [len(set(w)) > 1 for w in weights] == [True, True, False]
-    again = mixing.fit_domains(spark.createDataFrame(rows, "text string, domain string"), ["a", "b", "c"])
-    assert weights == again
+    rows = [(k, f"{d} text {k}", d) for d in "ab" for k in range(5)]
+    copies = [(10 * i + k, text, d) for k, (_, text, d) in enumerate(rows) for i in range(10)]
+
+    def weights(made):
+        table = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(made)], "doc_id bigint, text string, domain string")
+        return mixing.fit_domains(table, table.select("doc_id", "domain"), ["a", "b", "c"])
+
+    assert [len(set(w)) > 1 for w in weights(copies)] == [True, True, False]
+    assert weights(copies) == weights(rows)
+
+
+@pytest.mark.parametrize("limit", [1, 16_384])
+def test_rows_are_found_in_their_files(spark, monkeypatch, limit):
+    monkeypatch.setattr(tables, "BROADCAST_BITMAPS", limit)  # 1 reads the files one by one
+    folder = tempfile.mkdtemp(prefix="rows-")
+    spark.range(100_000).repartition(3).write.parquet(f"{folder}/t")
+    placed = tables.with_place(spark.read.parquet(f"{folder}/t"), "file", "row")
+    wanted = placed.filter("id % 7 = 0").select("file", "row")
+    assert sorted(r.id for r in tables.rows_at(placed, wanted, "file", "row").collect()) == list(range(0, 100_000, 7))
+    assert tables.rows_at(placed, wanted.limit(0), "file", "row").count() == 0
+
+
+def test_stages_keep_columns_that_clash(spark):
+    """Columns named like those that the operators add for themselves."""
+    names = ["_own_id", "own_id", "content", "host", "gone", "_base", "_spans", "base", "spans", "file", "row", "_file", "copies", "p", "words",
+             "_kept", "_first", "_copies", "_in", "_bits"]
+    text = " ".join(f"w{k}" for k in range(80)) + " a.b@c.example.org"
+    made = [(i, text.replace("w7", f"v{i}" * 9), "en", "h", 1, *names) for i in range(3)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"`{n}` string" for n in names))
+    labelled = docs.select("doc_id", F.col("lang").alias("domain"))
+    for out in (quality_rules.clean_documents(docs), simhash.keep_one_per_group(docs, 3, 3), pii.mask(docs),
+                mixing.repeat_documents(docs, labelled, {"en": 1.0}, least=1.0)):
+        assert out.columns == docs.columns and [tuple(r)[5:] for r in out.limit(1).collect()] == [tuple(names)]
+
+
+def test_no_text_vanishes_with_its_copies(spark):
+    """Large groups of edited copies on one host, all made up."""
+    rng = random.Random(4)
+    lines = [" ".join(words(rng, 9).split()) for _ in range(6)]
+    made = []
+    for k in range(400):
+        edited = [x.split() for x in lines]
+        for _ in range(2):
+            edited[rng.randrange(6)][rng.randrange(9)] = f"edit{'x' * (k % 90)}{rng.randrange(10**6)}"
+        made.append((k + 1, "\n".join(map(" ".join, edited)), "en", "host", 0, "", ""))
+    made.append((0, "\n".join(lines), "en", "host", 0, "", ""))
+    kept = {r.doc_id: r.text for r in quality_rules.clean_documents(spark.createDataFrame(made, SCHEMA)).collect()}
+    assert kept[0] == "\n".join(lines)
 
 
 def test_warc_round_trip(spark):
