@@ -34,7 +34,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document at least once, and those of scarce languages repeated until the shares are met."""
     labelled = mixing.language_labels(docs, read_table(spark, root, "labels"))
-    return mixing.repeat_documents(docs, mixing.mix(docs, labelled, mixing.LANGUAGE_SHARES, least=1.0, growth=None))
+    return mixing.repeat_documents(docs, labelled, mixing.LANGUAGE_SHARES, least=1.0, growth=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
