@@ -127,7 +127,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], leas
     shrinks.  Null and empty texts have no words and do not count towards
     any total.  Repeated rows are rated each; those of one text alike.
     """
-    return _mixed(docs, labelled, targets, least, growth, F.col("source").cast("string"))
+    return _mixed(docs, labelled, targets, least, growth, F.col("source").cast("string").alias("source"))
 
 
 def repeat_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
