@@ -244,3 +244,24 @@ SELECT record_id AS raw_id, reported_date, school_board, school_name, school_id,
        COALESCE(contains(lower(school_type), 'child care') OR contains(lower(school_type), 'childcare'), false)
            AS is_childcare
 FROM base WHERE reported_date IS NOT NULL AND school_name IS NOT NULL AND school_name <> ''"""
+
+
+def case_totals(cases: DataFrame) -> DataFrame:
+    """Cases of every school id next to the school's own running total, so that missing reports show.
+
+    Of the records for one school and day the newest counts.  The rows per
+    school are combined before they are shuffled.
+    """
+    known = cases.filter(F.col("reported_date").isNotNull() & (F.col("school_id") != ""))
+    newest = known.groupBy("school_id", "reported_date").agg(F.max_by(
+        F.struct("confirmed_cases", "cumulative_cases", "school_name", "school_board", "municipality"),
+        F.struct("ingested_at", "record_id")).alias("r"))
+    latest = F.max_by("r", "reported_date")
+    totals = newest.groupBy("school_id").agg(latest.alias("l"), F.count("*").alias("reports"), F.sum("r.confirmed_cases").alias("total_cases"),
+                                             F.max("r.cumulative_cases").alias("running_total"))
+    return totals.select("school_id", "l.school_name", "l.school_board", "l.municipality", "reports", "total_cases", "running_total",
+                         (F.col("running_total") - F.col("total_cases")).alias("missing_cases"))
+
+
+def report_case_totals(spark: SparkSession, root: str) -> DataFrame:
+    return case_totals(normalize_school_cases(spread(read_table(spark, root, "school_case_records"))))

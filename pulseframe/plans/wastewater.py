@@ -305,3 +305,22 @@ SELECT epi_year, epi_week,
        max(avg_viral_load) FILTER (WHERE virus_name = 'RSV') AS rsv
 FROM ({VIRAL_TRENDS_SQL}) GROUP BY epi_year, epi_week
 """
+
+
+def season_comparison(base: DataFrame, province: str = "Ontario", first_week: int = 35) -> DataFrame:
+    """Each week's viral load per virus next to the same week of all earlier seasons.
+
+    A season starts with ``first_week`` of the epidemiological year.
+    """
+    known = filter_province(base, province).filter(F.col("epi_year").isNotNull() & F.col("epi_week").isNotNull())
+    season = F.col("epi_year") - (F.col("epi_week") < first_week).cast("bigint")
+    weekly = known.groupBy("virus_name", season.alias("season"), "epi_week").agg(F.avg("viral_load_avg").alias("viral_load"))
+    earlier = Window.partitionBy("virus_name", "epi_week").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.avg("viral_load").over(earlier)
+    return weekly.select("virus_name", "season", "epi_week", "viral_load", F.count("viral_load").over(earlier).alias("seasons_before"),
+                         usual.alias("usual_load"), F.max("viral_load").over(earlier).alias("highest_before"),
+                         F.try_divide(F.col("viral_load"), usual).alias("ratio_to_usual"))
+
+
+def report_season_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return season_comparison(base_table(spark, root))
