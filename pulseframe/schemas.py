@@ -55,6 +55,9 @@ INGESTION_LOG = _struct(
     ("id", L), ("run_id", S), ("started_at", TS), ("completed_at", TS), ("dataset_name", S),
     ("records_fetched", L), ("records_inserted", L), ("status", S), ("error_message", S), ("api_url", S))
 
+ED_EPISODES = _struct(("hospital_name", S), ("started_at", TS), ("last_critical_at", TS), ("ended_at", TS), ("readings", L),
+                      ("peak_wait", L))
+
 CATALOG_RESPONSES = _struct(("response_id", L), ("endpoint", S), ("request", S), ("fetched_at", TS), ("body", S))
 
 LANDED = {
