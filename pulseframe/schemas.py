@@ -30,9 +30,6 @@ WASTEWATER_FEED = _struct(
     ("epiyear", L), ("epiweek", L), ("pruid", L), ("weekstart", S), ("w_avg", D), ("w_min", D), ("w_max", D),
     ("populationcoverage", D), ("source_file", S), ("landed_at", TS))
 
-# Text form of a weekly CSV drop: every field is read as a string and cast by the normaliser.
-WASTEWATER_DROP_TEXT = _struct(*[(f.name, S) for f in WASTEWATER_FEED.fields if f.name not in ("source_file", "landed_at")])
-
 # One landed CSV file per row, with its whole text.
 WASTEWATER_DROPS = _struct(("drop_id", L), ("source_file", S), ("landed_at", TS), ("content", S))
 

@@ -50,27 +50,3 @@ def read_with_row_key(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = read_table(spark, root, name)
     return df.withColumn("_row_key", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-
-
-def read_wastewater_drops(spark: SparkSession, path: str, landed_at=None) -> DataFrame:
-    """Read headered weekly wastewater CSV drops as text, one drop per file.
-
-    Blank cells become NULL.  ``source_file`` is the file name and
-    ``landed_at`` the file's modification time unless given.  Repeated lines
-    within a drop get distinct ``_row_key`` values by their occurrence number.
-    """
-    from pyspark.sql import Window
-
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .schema(schemas.WASTEWATER_DROP_TEXT).csv(path))
-    df = raw.select(
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns],
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"),
-        (F.lit(landed_at).cast("timestamp") if landed_at is not None
-         else F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("_metadata.file_path").alias("_path"))
-    content = F.xxhash64(*[F.col(c) for c in raw.columns])
-    occurrence = F.row_number().over(Window.partitionBy("_path", content.alias("h")).orderBy(F.lit(1)))
-    return (df.withColumn("_content", content)
-            .withColumn("_row_key", F.xxhash64("_path", "_content", occurrence))
-            .drop("_path", "_content"))
