@@ -36,6 +36,8 @@ class Search:
     The target holds for vectors with few links (up to ``neighbours``) and
     with many alike.  If the audit holds under ``proof`` vectors with few
     links, it cannot show that the search is complete, and all rounds run.
+    After every audit that misses the target, lists full of links may grow
+    to twice their length.
     """
 
     neighbours: int = 8
@@ -196,13 +198,13 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
     Fails if the audit still misses its target after the last round.
     """
     proof = search.proof if vectors.count() > search.audit else 0  # an audit of all vectors needs no more proof
-    lists = None
+    lists, growth = None, 1
     for r in range(search.max_rounds):
         # Vectors in the order of their sides lie near others by chance; ranges split even one crowded place.
         side = vectors.select("kind", "node", "v", F.posexplode(F.slice("sides", r * search.orders + 1, search.orders)).alias(
             "order", "side")).select(F.xxhash64("kind", "order").alias("key"), "side", "node", "v")
-        found = _compare(side.repartitionByRange("key", "side", "node").sortWithinPartitions("key", "side", "node"), search.neighbours,
-                         min_cosine)
+        found = _compare(side.repartitionByRange("key", "side", "node").sortWithinPartitions("key", "side", "node"),
+                         search.neighbours * growth, min_cosine)
         if lists is not None:
             near = lists.filter("near")
             both = near.select("a", "b").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -210,10 +212,11 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
                 F.col("a").alias("key"), F.col("b").alias("node"), "v")
             own = vectors.select(F.col("node").alias("key"), "node", "v")
             found = found.unionByName(lists.drop("near")).unionByName(
-                _compare(around.unionByName(own).repartition("key").sortWithinPartitions("key"), 2, min_cosine))
+                _compare(around.unionByName(own).repartition("key").sortWithinPartitions("key"), 2 * growth, min_cosine))
         order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
         ranked = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("spans").alias("spans"))
-        lists = saved(ranked.withColumn("near", F.row_number().over(order) <= search.neighbours).filter("near or spans"), "links-lists")
+        room = F.when(F.col("cosine") >= min_cosine, search.neighbours * growth).otherwise(search.neighbours)
+        lists = saved(ranked.withColumn("near", F.row_number().over(order) <= room).filter("near or spans"), "links-lists")
         if r + 1 < search.min_rounds:
             continue
         components = saved(connected_components(lists.filter("spans")), "links-components")
@@ -221,6 +224,7 @@ def find_components(vectors: DataFrame, min_cosine: float, search: Search = Sear
         met = all(recall >= search.recall for _, recall in audit.values())
         if met and (r + 1 == search.max_rounds or audit.get(True, (0, 1.0))[0] >= proof):
             return components
+        growth *= 1 if met else 2
     raise RuntimeError(f"links are still missing after {search.max_rounds} rounds; vectors audited and their recall, "
                        f"by whether they have few links: {audit}")
 

@@ -26,6 +26,7 @@ GRAM = 32
 PIECE_BYTES = 1 << 20
 SHARD_BYTES = 1 << 22
 SHARD_RUNS = 200
+RUN_STRINGS = 4096  # longer runs are cut, counted from their start
 
 RUN = "anchor bigint, digest bigint, doc bigint, start bigint, strings int"
 
@@ -54,11 +55,13 @@ def _anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return code, first.astype("i8"), last.astype("i8")
 
 
-def find_runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+def find_runs(text: bytes, length: int, longest: int = RUN_STRINGS) -> Iterator[tuple[int, int, int, int]]:
     """(anchor, digest of the run's bytes, start, number of strings) of every run in ``text``.
 
     A run that holds its anchor several times may repeat within itself.  It
-    gets an empty companion, so that its anchor never counts as lone.
+    gets an empty companion, so that its anchor never counts as lone.  Runs
+    get long only in periodic text, whose pieces of ``longest`` strings are
+    mostly equal and so take little room.
     """
     for at in range(0, len(text) - length + 1, PIECE_BYTES):
         part = text[at:at + PIECE_BYTES + length - 1]
@@ -69,8 +72,10 @@ def find_runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         several = np.maximum.reduceat(last, starts) > first[starts]
         digest = xxhash.xxh3_64_intdigest
         for anchor, s, e, more in zip(least[starts].tolist(), starts.tolist(), ends.tolist(), several.tolist()):
-            code = digest(part[s:e + length - 1])
-            yield anchor, code, at + s, e - s
+            for begin in range(s, e, longest):
+                end = min(begin + longest, e)
+                code = digest(part[begin:end + length - 1])
+                yield anchor, code, at + begin, end - begin
             if more:
                 yield anchor, code ^ 1, at + s, 0
 
@@ -80,12 +85,14 @@ def _text() -> Column:
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
+    longest = RUN_STRINGS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = [(a, d, doc, s, n) for doc, text in zip(part.column(0).to_pylist(), part.column(1))
-                        for a, d, s, n in find_runs(text.as_py(), length)]
+                        for a, d, s, n in find_runs(text.as_py(), length, longest)]
                 a, d, doc, s, n = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(a, "u8").view("i8")), pa.array(np.array(d, "u8").view("i8")), pa.array(np.array(doc, "i8")),
@@ -203,16 +210,14 @@ def _merge_shards(runs: DataFrame, length: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def common(anchor, lists):
             lists = [[np.array(x) for x in r] for r in lists]
-            found = []
-            for k, (codes, runs, places) in enumerate(lists):
-                twice = np.append(codes[1:] == codes[:-1], False) | np.append(False, codes[1:] == codes[:-1])
-                for other, _, _ in lists[:k] + lists[k + 1:]:
-                    at = np.searchsorted(other, codes)
-                    twice |= other[np.minimum(at, len(other) - 1)] == codes
-                found.append((runs[twice], places[twice]))
-            runs, places = (np.concatenate(x) for x in zip(*found))
-            names = np.unique(runs)
-            own = [places[runs == r] for r in names]
+            while len(lists) > 1:  # two by two, so that every digest moves once per round
+                pairs = [(a, b, np.searchsorted(a[0], b[0])) for a, b in zip(lists[::2], lists[1::2])]
+                lists = [[np.insert(x, at, y) for x, y in zip(a, b)] for a, b, at in pairs] + lists[len(lists) & ~1:]
+            codes, runs, places = lists[0]
+            twice = np.append(codes[1:] == codes[:-1], False) | np.append(False, codes[1:] == codes[:-1])
+            order = np.flatnonzero(twice)[np.argsort(runs[twice], kind="stable")]
+            names, starts = np.unique(runs[order], return_index=True)
+            own = np.split(places[order], starts[1:]) if len(names) else []
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(names), anchor, "i8")), pa.array(names.astype("i8")), pa.array(own, pa.list_(pa.int64()))],
                 ["anchor", "digest", "places"])
@@ -245,8 +250,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, with_text: bool = False)
     """
     keyed = docs.select(F.col("doc_id").cast("bigint"), _text().alias("bytes")).withColumn("doc", F.xxhash64("doc_id", "bytes"))
     runs = saved(_runs(keyed, length), "repeats-runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
-    again = saved(runs.join(anchors.filter("n > 1").select("anchor", "mixed"), "anchor"), "repeats-again")
+    # Stored before the join, which can then split an anchor that very many runs share.
+    anchors = saved(runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).filter(
+        "n > 1").select("anchor", "mixed"), "repeats-anchors")
+    again = saved(runs.join(anchors, "anchor"), "repeats-again")
     variants = saved(again.filter("mixed").groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start", "strings")).alias("at")), "repeats-variants")
     spread = saved(variants.groupBy("anchor").agg(F.count("*").alias("variants")).select(

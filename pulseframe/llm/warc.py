@@ -25,6 +25,7 @@ MIN_SHARED_BYTES = 100
 MAX_ARCHIVE_BYTES = 1 << 30
 MAX_GAP = 1 << 16
 MAX_RANGE = 1 << 23
+TASK_BYTES = 1 << 25  # of archives that a task reads
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = ("page_id bigint, url string, archive string, offset bigint, length bigint, payload_bytes bigint, "
@@ -136,7 +137,8 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that ``index`` rows point to, each payload checked against its digest.
 
     Columns as RECORD, then ``payload`` (binary; null for revisits) if
-    asked for.  An empty selection reads nothing.
+    asked for.  An empty selection reads nothing.  Tasks are as many as the
+    records' bytes ask for, however small the index is.
     """
     schema = RECORD + (", payload binary" if with_payload else "")
 
@@ -161,7 +163,8 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                     rows.append(row + ((payload if kind == "response" else None,) if with_payload else ()))
                 yield _batch(rows, schema)
 
-    placed = index.select("page_id", "archive", "offset", "length").repartitionByRange("archive", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    placed = index.select("page_id", "archive", "offset", "length").repartitionByRange(1 + size // TASK_BYTES, "archive", "offset")
     return placed.sortWithinPartitions("archive", "offset").mapInArrow(run, schema)
 
 

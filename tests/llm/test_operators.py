@@ -308,9 +308,10 @@ def test_embedding_pairs_beside_a_large_group(spark):
         embedding_links.find_components(vectors, 0.98, embedding_links.Search(orders=1, min_rounds=1, max_rounds=1))
 
 
-@pytest.mark.parametrize("runs", [200, 1])
-def test_repeats(docs, empty, texts, monkeypatch, runs):
+@pytest.mark.parametrize("runs,strings", [(200, 4096), (1, 4096), (200, 64), (1, 7)])
+def test_repeats(docs, empty, texts, monkeypatch, runs, strings):
     monkeypatch.setattr(repeats, "SHARD_RUNS", runs)  # 1 deals every anchor over several shards
+    monkeypatch.setattr(repeats, "RUN_STRINGS", strings)  # small numbers cut every run
     rows = docs.collect()
     raw = [(r.text or "").encode() for r in rows]
     seen = collections.Counter(b[j:j + 200] for b in raw for j in range(len(b) - 199))
@@ -326,6 +327,36 @@ def test_repeats(docs, empty, texts, monkeypatch, runs):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_very_long_periodic_texts_take_little_room(spark):
+    # Made-up texts of 3 MB: one letter, a short period, and one that is followed by an end of its own.
+    rows = [(1, "a" * 3_000_000), (2, "abc" * 1_000_000), (3, "a" * 3_000_000 + "".join(map(str, range(1000))))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    runs = repeats._runs(table.selectExpr("doc_id as doc", "cast(text as binary) as bytes"), 200)
+    assert runs.select("anchor", "digest").distinct().count() < 300
+    found = {r.doc_id: (r.n_bytes - r.n_removed, r.n_spans) for r in repeats.remove_repeats(table, 200).collect()}
+    assert found == {1: (0, 1), 2: (0, 1), 3: (2890, 1)}
+
+
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    rows = [(k, "u", " ".join(str(k * j) for j in range(500))) for k in range(1, 61)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
+    index = warc.write_archives(pages, "file://" + tempfile.mkdtemp(prefix="warc-"), "2025-01-01T00:00:00Z")
+    size = index.agg(F.sum("length")).first()[0]
+    monkeypatch.setattr(warc, "TASK_BYTES", size // 5)
+    found = warc.read_records(index, with_payload=False).withColumn("task", F.spark_partition_id())
+    assert found.count() == 60 and found.select("task").distinct().count() >= 5
+
+
+def test_embedding_lists_grow_while_links_are_missing(spark):
+    """Lists of one neighbour miss links at first; as they grow, the search still finds each group whole."""
+    rng = np.random.default_rng(11)
+    made = [c + 0.02 * rng.standard_normal(32) for c in rng.standard_normal((40, 32)) for _ in range(25)]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>, label int")
+    search = embedding_links.Search(neighbours=1, orders=1, min_rounds=1, max_rounds=8)
+    found = embedding_links.link_embeddings(table, 0.98, search).collect()
+    assert all(r.n_links == 24 and r.component_id == r.vec_id // 25 * 25 for r in found)
+
+
 def test_checksum_of_ids_matches(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for r in packing.pack(docs, path).select("ids", F.crc32("ids").alias("c")).limit(5).collect():
