@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from pulseframe.sources.tables import read_table, spread
 KEY = ["school_name", "reported_date"]
 
 
-def dedup_school_cases(normalized: DataFrame) -> DataFrame:
+def dedup_school_cases(normalized: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     """Newest record per (school_name, reported_date), names compared exactly.
 
     Newest is the latest ``ingested_at``, ties going to the greater
     ``record_id``.  NULL names or dates group together, and equal names in
     different boards collapse into one key.
     """
-    return latest_per_key(normalized, KEY, [F.col("ingested_at").desc(), F.col("record_id").desc()])
+    return latest_per_key(normalized, KEY, [F.col("ingested_at").desc(), F.col("record_id").desc()], parts or KEY)
 
 
 def fact_table(base: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def test_matches_check_sql(spark, request, folder, report, sql):
     assert_same(report(spark, root), root, sql)
 
 
+def test_rows_are_sorted_only_after_the_shuffle(spark):
+    """A sort of whole input splits takes memory by the size of a split."""
+    rows = spark.range(10).selectExpr("string(id % 3) AS school_name", "date_add(date'2025-01-01', int(id % 3)) AS reported_date",
+                                      "timestamp'2025-01-02' AS ingested_at", "id AS record_id")
+    newest = S.dedup_school_cases(rows)
+    above, below = newest._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" in above and "Sort" not in below
+    assert sorted(r["record_id"] for r in newest.collect()) == [7, 8, 9]
+
+
 def test_approximate_summary_within_tolerance(spark, medium):
     exact = {r["week_start"]: r for r in S.report_weekly_school_summary(spark, medium).collect()}
     approx = S.report_approx_weekly_school_summary(spark, medium).collect()
