@@ -17,6 +17,7 @@ from pulseframe.sources.tables import read_table, read_with_row_key
 from pulseframe.store import TableStore
 
 NETWORK_COUNTS = "ed_readings_by_network"
+PIECES = 61  # tasks that may write one bucket
 
 DEDUP_PLANS = {
     "WASTEWATER_SURVEILLANCE": (ingest.RAW_WASTEWATER, wastewater.KEY, wastewater.dedup_wastewater),
@@ -29,7 +30,7 @@ def _bucket(key: list[str], buckets: int) -> Column:
     return F.format_string("%d-%05d", F.lit(buckets), F.pmod(F.xxhash64(*key), F.lit(buckets)))
 
 
-def dedup_table(store: TableStore, name: str, key: list[str], dedup: Callable[[DataFrame], DataFrame], buckets: int) -> None:
+def dedup_table(store: TableStore, name: str, key: list[str], dedup: Callable[[DataFrame, list[str]], DataFrame], buckets: int) -> None:
     """Keep the newest row per key, rewriting only the buckets of keys that got rows since the last time.
 
     Loads append plain segments; this job moves their rows into the buckets.
@@ -42,7 +43,9 @@ def dedup_table(store: TableStore, name: str, key: list[str], dedup: Callable[[D
     bucket = _bucket(key, buckets)
     touched = {r[0] for r in store.read(name, segments=fresh).select(bucket).distinct().collect()}
     old = [path for path, part in kept.items() if part in touched]
-    store.replace_parts(name, dedup(store.read(name, segments=fresh + old)), bucket, touched, fresh)
+    # One shuffle serves both the deduplication and the write: every bucket is spread over pieces, each of which lies in one task.
+    rows = store.read(name, segments=fresh + old).withColumns({"_part": bucket, "_piece": F.pmod(F.hash(*key), F.lit(PIECES))})
+    store.replace_parts(name, dedup(rows, ["_part", "_piece"]).drop("_piece"), None, touched, fresh)
 
 
 def dedup_raw_tables(spark: SparkSession, store: TableStore, buckets: int = 16) -> DataFrame:

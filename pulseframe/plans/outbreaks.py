@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from pulseframe.operators.normalize import OUTBREAK_COLUMNS, normalize_outbreaks
 from pulseframe.sources.tables import read_table, spread
 
 
-def dedup_outbreaks(normalized: DataFrame) -> DataFrame:
+def dedup_outbreaks(normalized: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     """Newest record per ``outbreak_id`` (exact text; NULL ids group together).
 
     Newest is the latest ``ingested_at``, ties going to the greater source
     record id.
     """
     return latest_per_key(normalized, ["outbreak_id"],
-                          [F.col("ingested_at").desc(), F.col("source_record_id").desc_nulls_last()])
+                          [F.col("ingested_at").desc(), F.col("source_record_id").desc_nulls_last()], parts or ["outbreak_id"])
 
 
 def education_outbreaks(base: DataFrame) -> DataFrame:

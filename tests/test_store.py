@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pulseframe.operators.normalize import normalize_wastewater
-from pulseframe.plans import ingest, maintenance, wastewater
+from pulseframe.plans import ingest, maintenance, schools, wastewater
 from pulseframe.sources.tables import read_table, read_with_row_key
 from pulseframe.store import TableStore
 from pulseframe.streaming import refresh
@@ -101,6 +101,21 @@ def test_a_batch_of_one_week_writes_one_week(spark, odd):
     assert rows(store.read(ww_stream.MART)) == rows(wastewater.viral_trends(base))
 
 
+def test_deduplication_shuffles_its_rows_once(spark, monkeypatch):
+    store, write, plans = fresh(spark), TableStore._write, []
+    store.append("cases", spark.range(100).selectExpr("string(id % 7) AS school_name", "date'2025-01-01' AS reported_date",
+                                                      "timestamp'2025-01-02' AS ingested_at", "id AS record_id"))
+
+    def watched(self, name, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "_write", watched)
+    maintenance.dedup_table(store, "cases", schools.KEY, schools.dedup_school_cases, 4)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert sorted(r["record_id"] for r in store.read("cases").collect()) == [*range(93, 100)]
+
+
 def test_deduplication_rewrites_only_buckets_with_new_rows(spark, odd):
     store, feed = fresh(spark), read_table(spark, odd, "wastewater_feed")
     raw = ingest.wastewater_raw_rows(feed)
