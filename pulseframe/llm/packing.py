@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from pulseframe.llm.tables import read_table, saved
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 CACHED_WORDS = 1_600_000
+BATCH_BYTES = 8 << 20  # text tokenized at once; each different word in it is looked up once
 _SEPARATOR = "\x01"
-_TAIL = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"  # signs that stay apart from the word before them; not the apostrophe
+_LETTER = r"[0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]"  # not the dotted capital I: its dot comes off
+_SIGN = r"[!-&(-/:-@\[-`{-~]"  # signs that never share a token with a letter or digit; not the apostrophe
 
 
 class WordTokenizer:
@@ -32,10 +35,11 @@ class WordTokenizer:
 
     For tokenizers whose tokens never cross white space: a text's ids are
     then its words' ids in a row, and most words have been seen before.
-    New words are encoded many in one call.  Plain Latin words are encoded
-    in lower case and without the signs after them, as the tokenizer splits
-    and folds them itself; each ends with the only token that may end a word,
-    which tells them apart.  Between all others stands a mark with a known id.
+    If the tokenizer splits signs from letters and folds case itself, texts
+    are split and folded before words are looked up, so that fewer differ.
+    New words are encoded many in one call.  Words of Latin letters end with
+    the only token that may end a word, which tells them apart; between all
+    others stands a mark with a known id.
     """
 
     def __init__(self, path: str):
@@ -45,10 +49,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
         vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.packed = [i.to_bytes(4, "little") for i in range(max(vocabulary.values()) + 1)]
+        self.ends = np.zeros(len(self.packed), bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        folds = np.array_equal(self._encode("Word."), np.concatenate([self._encode("word"), self._encode(".")]))
-        self.plain = folds and int(self.ends[self._encode("words")].sum()) == 1
+        word = [token.id for token in self.tokenizer.model.tokenize("word")]
+        folds = self._encode("(Word.\t").tolist() == [*self._encode("("), *word, *self._encode(".")]
+        special = all(token.content.startswith("<|") for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.plain = folds and special and int(self.ends[self._encode("words")].sum()) == 1
         mark = self._encode(_SEPARATOR)
         self.mark = mark[0] if len(mark) == 1 else None
 
@@ -58,19 +65,19 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         if not self.plain:
             return self._learn_marked(words)
-        parts, rest = [], []
+        simple, latin, rest = [], [], []
         for word in words:
-            body = word.rstrip(_TAIL)
-            stem = body.lower()
-            if stem.isalpha() and max(stem) < "\u0250":
-                parts.append((word, stem, word[len(body):]))
+            if word.isascii() and word.isalpha() and word.islower():
+                simple.append(word)
+            elif (stem := word.lower()).isalpha() and max(stem) < "\u0250":
+                latin.append(word)
             else:
                 rest.append(word)
-        rest += {tail for _, _, tail in parts}.difference(self.known, rest)
-        self._learn_marked(rest)
-        stems = list({stem for _, stem, _ in parts}.difference(self.known))
-        for at in range(0, len(stems), 20_000):
-            some = stems[at:at + 20_000]
+        model = self.tokenizer.model  # lower-case ASCII letters reach it unchanged
+        for word in simple:
+            self.known[word] = b"".join([self.packed[token.id] for token in model.tokenize(word)])
+        for at in range(0, len(latin), 20_000):
+            some = latin[at:at + 20_000]
             ids = self._encode(" ".join(some))
             cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             if len(cuts) == len(some):
@@ -78,8 +85,7 @@ class WordTokenizer:
                 self.known.update(zip(some, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
             else:
                 self._learn_marked(some)
-        for word, stem, tail in parts:
-            self.known[word] = self.known[stem] + self.known[tail]
+        self._learn_marked(rest)
 
     def _learn_marked(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark is not None and w.isprintable() and "<|" not in w]
@@ -97,17 +103,27 @@ class WordTokenizer:
         for word in set(words).difference(plain):
             self.known[word] = self._encode(word).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        if not self.plain:
+            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # Some small letters form one character with an accent that follows, where their capitals do not.
+        accents = pc.match_substring_regex(texts, r"[\x{300}-\x{36f}]")
+        parts = pc.if_else(accents, texts, pc.ascii_lower(texts))
+        parts = pc.replace_substring_regex(parts, f"({_LETTER})({_SIGN})", r"\1 \2")
+        parts = pc.replace_substring_regex(parts, f"({_SIGN})({_LETTER})", r"\1 \2")
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, parts))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, without an end token."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        known = self.known
-        found = [[*map(known.get, words)] for words in split]
-        new = {w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
-        if new:
-            self._learn(list(new))
-            found = [[known[w] if i is None else i for w, i in zip(words, ids)] for words, ids in zip(split, found)]
-        return [b"".join(ids) for ids in found]
+        split = self._split(texts)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [word for word in different if word not in self.known]:
+            self._learn(new)
+        ids = pa.array([*map(self.known.get, different)], pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -123,13 +139,15 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                ids = [x + end for x in _tokenizers[tokenizer_path].encode(batch.column(1).to_pylist())]
-                tokens = np.array([len(x) // 4 for x in ids], "i8")
+            read = np.cumsum(pc.binary_length(whole.column(1)).to_numpy(), dtype="i8") // BATCH_BYTES
+            starts = np.flatnonzero(np.diff(read, prepend=-1)).tolist()
+            for a, b in zip(starts, [*starts[1:], whole.num_rows]):
+                batch = whole.slice(a, b - a)
+                ids = pc.binary_join_element_wise(_tokenizers[tokenizer_path].encode(batch.column(1)), end, b"")
+                tokens = pc.binary_length(ids).to_numpy().astype("i8") // 4
                 ends = start + np.cumsum(tokens)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(ids, pa.binary()), pa.array(tokens),
+                    [batch.column(0), ids, pa.array(tokens),
                      pa.array(np.full(len(ids), part, "i4")), pa.array(ends - tokens)], names)
                 start = int(ends[-1])
 

@@ -8,6 +8,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -361,3 +362,29 @@ def test_checksum_of_ids_matches(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for r in packing.pack(docs, path).select("ids", F.crc32("ids").alias("c")).limit(5).collect():
         assert zlib.crc32(bytes(r.ids)) == r.c
+
+
+def test_words_are_learnt_once_whatever_their_case_and_signs():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode(pa.array(["(word) Word, WORD.\tword; word-word", "", "\"Word\""]))
+    assert set(tokenizer.known) == {"", "word", "(", ")", ",", ".", ";", "-", '"'}
+
+
+def test_odd_texts_get_the_ids_of_the_library():
+    """Random strings made up for the test: signs, accents apart from their letters, special tokens, several scripts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    rng = random.Random(5)
+    pools = ["abXY don't 's'll", "JHTjhtI\u0331\u030c\u0308\u0307.", "aB.,:!?()[]<>|=~`^_-+*/\\\"'#$%&@", "019aZ.,\u0663\u00b2",
+             "\u0130I\u0131i.,'\u00df\u0149", "\u00c9\u00e9\u0152\u00d7\u00f7\u00aa.,('", "\t\n\r\x0b\x0c \x1c\x85\u00a0\u2028a.B",
+             "\u03a3\u03c3\u0416;.'`\u212a", "\u4e2d\u3002\ud55c\u304b\u3099", "\x00\x01 a", "\U0001f600\u200d\u0338<>=.a"]
+    ends = [""] * 9 + ["<|endoftext|>a.", "<|EndOfText|>"]
+    texts = []
+    for _ in range(5000):
+        letters = "".join(rng.sample(pools, rng.randint(1, 3))) + " " * rng.choice((0, 4))
+        texts.append("".join(rng.choice(letters) for _ in range(rng.randint(0, 30))) + rng.choice(ends))
+    found = packing.WordTokenizer(path).encode(pa.array(texts)).to_pylist()
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
