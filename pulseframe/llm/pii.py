@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from pulseframe.llm import tagger
-from pulseframe.llm.tables import read_table, unused
+from pulseframe.llm.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 96, 48
@@ -148,32 +147,25 @@ def _added(text: str, model_spans: list[Span], base: list[Span]) -> list[Span]:
     return out
 
 
-def find_spans(docs: DataFrame, model: dict[str, np.ndarray], names: Sequence[str] = ("_base", "_spans")) -> DataFrame:
-    """Add two columns to ``docs``: pattern matches, and these with the model's, as text in order."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
-    at = docs.columns.index("text")
+def find_spans(texts: Sequence[str | None], model: dict[str, np.ndarray]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """For each text its pattern matches, and these with the model's spans, in order."""
+    base = [pattern_spans(t or "") for t in texts]
+    spans = list(base)
+    busy = [i for i, t in enumerate(texts) if t and _ANCHOR.search(t)]
+    if busy:
+        cut = [windows(texts[i]) for i in busy]
+        tags = tagger.decode(model, np.concatenate([c for _, c in cut]))
+        ends = np.cumsum([len(s) for s, _ in cut])
+        for i, (starts, _), end in zip(busy, cut, ends):
+            own = read_tags(texts[i], starts, tags[end - len(starts):end])
+            spans[i] = sorted(base[i] + _added(texts[i], own, base[i]))
+    return base, spans
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, max(whole.num_rows, 1), 1000):
-                batch = whole.slice(start, 1000)
-                texts = [t or "" for t in batch.column(at).to_pylist()]
-                base = [pattern_spans(t) for t in texts]
-                busy = [i for i, t in enumerate(texts) if _ANCHOR.search(t)]
-                cut = [windows(texts[i]) for i in busy]
-                spans = list(base)
-                if busy:
-                    tags = tagger.decode(shared.value, np.concatenate([c for _, c in cut]))
-                    ends = np.cumsum([len(s) for s, _ in cut])
-                    for i, (starts, _), end in zip(busy, cut, ends):
-                        own = read_tags(texts[i], starts, tags[end - len(starts):end])
-                        spans[i] = sorted(base[i] + _added(texts[i], own, base[i]))
-                say = lambda found: ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in found)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([say(x) for x in base], pa.string()),
-                                                  pa.array([say(x) for x in spans], pa.string())],
-                                                 [*batch.schema.names, *names])
-
-    return docs.mapInArrow(run, StructType([*docs.schema, *(StructField(n, StringType()) for n in names)]))
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for start in range(0, whole.num_rows, rows):
+            yield whole.slice(start, rows)
 
 
 def detect(docs: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataFrame:
@@ -184,36 +176,48 @@ def detect(docs: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataF
     ``kind:start:end`` joined by commas).  Null texts count as empty.
     Repeated rows give equal results.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    found = find_spans(rows, fit(docs) if model is None else model)
-    return found.select("doc_id", *(F.regexp_count("_base", F.lit(f"{k}:")).cast("bigint").alias(f"n_{k}") for k in KINDS),
-                        F.sha2(F.col("_base").cast("binary"), 256).alias("base_sha256"), F.col("_spans").alias("spans"))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs) if model is None else model)  # a few thousand weights
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = find_spans(batch.column(1).to_pylist(), shared.value)
+            said = [pa.array([",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans) for spans in each], pa.string()) for each in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *said], ["doc_id", "base", "spans"])
+
+    found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id bigint, base string, spans string")
+    return found.select("doc_id", *(F.regexp_count("base", F.lit(f"{k}:")).cast("bigint").alias(f"n_{k}") for k in KINDS),
+                        F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    parts, last = [], 0
+    for a, b, kind in sorted((a, b, KINDS[k]) for k, a, b in spans):
+        if b > last:
+            parts += [text[last:max(a, last)], f"[{kind.upper()}]"]
+            last = b
+    return "".join(parts) + text[last:]
 
 
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; all columns stay, ``n_chars`` follows the text.
 
     Null and empty texts stay as they are; repeated rows are masked alike.
+    Spans are found and replaced in one pass: each pass more would keep
+    another Python process per core, which holds its memory long after.
     """
-    found = find_spans(docs, fit(docs), unused(docs, "base", "spans"))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs))  # a few thousand weights
+    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
+        for batch in _slices(batches):
             texts = batch.column(at).to_pylist()
-            for i, spans in enumerate(batch.columns[-1].to_pylist()):
-                if spans:
-                    parts, last = [], 0
-                    for a, b, kind in sorted((int(a), int(b), k) for k, a, b in (s.split(":") for s in spans.split(","))):
-                        if b > last:
-                            parts += [texts[i][last:max(a, last)], f"[{kind.upper()}]"]
-                            last = b
-                    texts[i] = "".join(parts) + texts[i][last:]
-            columns = batch.columns[:-2]
+            texts = [_masked(t, spans) if spans else t for t, spans in zip(texts, find_spans(texts, shared.value)[1])]
+            columns = batch.columns
             columns[at] = pa.array(texts, batch.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-2])
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    out = found.mapInArrow(run, docs.schema)
+    out = docs.mapInArrow(run, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

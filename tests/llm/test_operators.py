@@ -181,6 +181,17 @@ def test_personal_data(spark, docs, empty):
     assert pii.detect(docs, model).count() == docs.count() and pii.detect(empty).count() == 0
 
 
+def test_masking_takes_one_python_process_per_core(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["write to a.b@c.example.org or call +1 (555) 010-9999", "no data here", None, "", "host 10.0.0.255"]
+    made = spark.createDataFrame([(i, t, "en", "h", 0, "", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    made.write.parquet(f"{tmp_path}/docs")
+    masked = pii.mask(spark.read.parquet(f"{tmp_path}/docs"))
+    assert masked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.text for r in masked.collect()} == {
+        0: "write to [EMAIL] or call [PHONE]", 1: "no data here", 2: None, 3: "", 4: "host [IP]"}
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     rng = random.Random(2)
     word = {"a": "alpha beta gamma delta".split(), "b": "eins zwei drei vier".split()}
